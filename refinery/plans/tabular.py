@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.text import strip_ws
-from refinery.operators import layers, regression
+from refinery.operators import faults, layers, merge, regression
+from refinery.session import shared_root, table_location
 from refinery.sources import catalog
-from refinery.sources.landing import DATA_COLUMNS, read_landing_table
+from refinery.sources.landing import DATA_COLUMNS, read_dataset_csv, read_landing_table, write_dataset_csv
 
 log = logging.getLogger(__name__)
 
@@ -485,3 +486,51 @@ def approx_distinct_persons(spark: SparkSession, root: str, rsd: float = 0.01) -
     return acc.groupBy("t").agg(F.approx_count_distinct("Person_ID", rsd).alias("persons")).select(
         F.col("t").cast("int"), F.col("persons").cast("long")
     )
+
+
+# ── fault injection, export and per-person merge ───────────────────────────
+
+
+def _gold_with_keys(spark: SparkSession, root: str) -> DataFrame:
+    acc = layers.accepted_rows(landing(spark, root, with_row_key=True), keep=("_row_key",))
+    return layers.gold_from_accepted(acc, keep=("_row_key",))
+
+
+def inject_cell_nulls(spark: SparkSession, root: str, rate: float = faults.NULL_RATE, seed: int = 42) -> DataFrame:
+    """Gold rows with each numeric cell blanked independently at ``rate``, reproducibly for ``seed``."""
+    gold = _gold_with_keys(spark, root)
+    out = faults.inject_nulls(gold, layers.NUMERIC_COLUMNS, "_row_key", rate, seed)
+    return out.select(*layers.GOLD_COLUMNS, "t")
+
+
+def plant_outliers(spark: SparkSession, root: str, seed: int = 42, one_in: int = 100) -> DataFrame:
+    """Gold rows with Height replaced by an impossible value in exactly max(1, n // 100) rows per dataset."""
+    gold = _gold_with_keys(spark, root)
+    return faults.plant_outliers(gold, "_row_key", "Height", "t", one_in, seed).select(*layers.GOLD_COLUMNS, "t")
+
+
+def dataset_csv_export(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write accepted rows as CSV under one t=<n>/ folder per dataset (replacing earlier output); read it back."""
+    target = folder or table_location(spark, f"{DATABASE}.dataset_csv_export")
+    write_dataset_csv(_accepted(spark, root), target)
+    return read_dataset_csv(spark, target)
+
+
+def silver_upsert_by_person(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
+    """Merge the cleaned deliveries into silver_by_person: one current row per person.
+
+    The merged table is staged in the shared checkpoint folder before it
+    replaces the stored one, because the merge reads the table it rewrites.
+    """
+    name = f"{database}.silver_by_person"
+    bronze = layers.bronze_records(landing(spark, root), keep=("landed_at", "source_file"))
+    incoming = layers.silver_records(bronze, keep=("landed_at", "source_file"))
+    existing = spark.table(name) if spark.catalog.tableExists(name) else None
+    merged = merge.merge_latest(existing, incoming, "Person_ID")
+    if existing is not None:
+        shared_root(spark)
+        merged = merged.checkpoint(eager=True)
+    stored = catalog.write_table(
+        merged, name, comment="Latest cleaned row per person across deliveries", quality="silver"
+    )
+    return stored.select(*layers.SILVER_COLUMNS, "landed_at")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 # Data columns of a delivered file, in file order, with their declared types.
 DATA_SCHEMA = StructType(
@@ -33,15 +33,16 @@ LANDING_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("landed_at", TimestampType()), *DATA_SCHEMA.fields]
 )
 
-# CSV settings that round-trip every value: NULL as an empty field, the empty
-# string as "", NaN as NaN, and spaces at either end kept.
+# CSV settings that round-trip every value of a delivery: NULL as an empty field,
+# NaN as NaN, spaces at either end kept, commas, quotes and line breaks quoted.
+# As in the delivered files, an empty field means NULL, so an empty text reads
+# back as NULL.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -50,6 +51,7 @@ CSV_OPTIONS = {
 }
 
 
+
 def read_landing_table(spark: SparkSession, path: str, with_row_key: bool = False) -> DataFrame:
     """Read a table of landing rows (source_file, landed_at and the data columns).
 
@@ -88,12 +90,12 @@ def read_landing_csv(spark: SparkSession, paths: str | list[str], glob: str = "d
 
 def write_dataset_csv(df: DataFrame, folder: str, by: str = "t") -> None:
     """Write rows as CSV with a header, one ``<by>=<n>/`` folder per dataset, replacing earlier output."""
-    (df.write.mode("overwrite").partitionBy(by).options(**CSV_OPTIONS).csv(folder))
+    df.write.mode("overwrite").partitionBy(by).options(**CSV_OPTIONS).csv(folder)
 
 
 def read_dataset_csv(spark: SparkSession, folder: str, by: str = "t") -> DataFrame:
     """Read a folder written by :func:`write_dataset_csv` with the declared columns."""
-    schema = StructType(DATA_SCHEMA.fields).add(by, "int")
+    schema = StructType([*DATA_SCHEMA.fields, StructField(by, IntegerType())])
     return (
         spark.read.format("csv")
         .options(**CSV_OPTIONS)
