@@ -80,15 +80,20 @@ def file_profile(classified: DataFrame, size: int = CHUNK_SIZE, overlap: int = O
     and chunk layers, without exploding or shuffling.
     """
     readable = classified.where(F.col("status").isin("readable", "blank"))
-    stripped = F.transform(F.col("pages"), lambda p: strip_ws(p))
-    kept = F.filter(stripped, lambda p: F.length(p) > 0)
-    counts = F.transform(kept, lambda p: F.size(split_words(p)))
-    return readable.select(
+    kept = readable.select(
+        "filename",
+        "total_pages",
+        F.filter(F.transform(F.col("pages"), lambda p: strip_ws(p)), lambda p: F.length(p) > 0).alias("kept"),
+    )
+    counted = kept.select(
+        "filename", "total_pages", "kept", F.transform("kept", lambda p: F.size(split_words(p))).alias("counts")
+    )
+    return counted.select(
         "filename",
         F.col("total_pages").cast("int").alias("total_pages"),
-        F.size(kept).cast("long").alias("kept_pages"),
-        (F.col("total_pages") - F.size(kept)).cast("long").alias("blank_pages"),
-        F.aggregate(counts, F.lit(0).cast("long"), lambda acc, c: acc + c).alias("words"),
-        F.aggregate(counts, F.lit(0).cast("long"), lambda acc, c: acc + chunk_count(c, size, overlap)).alias("chunks"),
-        F.aggregate(kept, F.lit(0).cast("long"), lambda acc, p: acc + F.length(p)).alias("chars"),
+        F.size("kept").cast("long").alias("kept_pages"),
+        (F.col("total_pages") - F.size("kept")).cast("long").alias("blank_pages"),
+        F.aggregate("counts", F.lit(0).cast("long"), lambda acc, c: acc + c).alias("words"),
+        F.aggregate("counts", F.lit(0).cast("long"), lambda acc, c: acc + chunk_count(c, size, overlap)).alias("chunks"),
+        F.aggregate("kept", F.lit(0).cast("long"), lambda acc, p: acc + F.length(p)).alias("chars"),
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.text import WHITESPACE_CLASS, rstrip_ws, strip_ws
@@ -52,10 +52,11 @@ def classify_files(files: DataFrame) -> DataFrame:
         F.when((F.col("length") > 0) & valid, as_text).alias("text"),
     )
     pages = F.split(F.col("text"), PAGE_SEPARATOR, -1)
-    kept = F.size(F.filter(pages, lambda p: F.length(strip_ws(p)) > 0))
+    # The form feed is whitespace, so a file is blank when it has no non-whitespace character at all.
+    has_word = F.col("text").rlike("[^" + WHITESPACE_CLASS[1:])
     return decoded.select(
         "path", "filename", "length", "modified_at", "text",
-        F.coalesce(F.col("_status"), F.when(kept == 0, F.lit("blank")), F.lit("readable")).alias("status"),
+        F.coalesce(F.col("_status"), F.when(~has_word, F.lit("blank")), F.lit("readable")).alias("status"),
         F.when(F.col("text").isNotNull(), pages).alias("pages"),
         F.when(F.col("text").isNotNull(), F.size(pages)).alias("total_pages"),
     )
@@ -98,12 +99,15 @@ def page_rows(
 
 
 def heading_line_numbers(text: Column, headings: tuple[str, ...] = BIBLIOGRAPHY_HEADINGS) -> Column:
-    """1-based numbers of the lines of ``text`` that are bibliography headings."""
-    lines = F.split(text, "\n", -1)
-    return F.filter(
-        F.sequence(F.lit(1), F.size(lines)),
-        lambda i: F.lower(strip_ws(F.element_at(lines, i))).isin(*headings),
+    """1-based numbers of the lines of ``text`` that are bibliography headings.
+
+    The text is split once; each line is tested in a single indexed pass.
+    """
+    marked = F.transform(
+        F.split(text, "\n", -1),
+        lambda line, i: F.when(F.lower(strip_ws(line)).isin(*headings), i + 1),
     )
+    return F.filter(marked, lambda i: i.isNotNull())
 
 
 def locate_bibliography(pages: DataFrame, headings: tuple[str, ...] = BIBLIOGRAPHY_HEADINGS) -> DataFrame:
@@ -118,8 +122,22 @@ def locate_bibliography(pages: DataFrame, headings: tuple[str, ...] = BIBLIOGRAP
 
 
 def _cut(pages: DataFrame, headings: tuple[str, ...]) -> DataFrame:
-    located = locate_bibliography(pages, headings)
-    joined = pages.join(located, "filename", "left")
+    """Pages with the file's last heading (window over the file's pages) and the text kept after cutting.
+
+    One pass over the pages: the window needs the pages of a file together,
+    and a file's pages come from one file row, so the group is bounded by the
+    largest file.
+    """
+    line = F.array_max(heading_line_numbers(F.col("raw_text"), headings))
+    marked = pages.withColumn("_line", line)
+    last = F.max(F.when(F.col("_line").isNotNull(), F.struct("page_number", "_line"))).over(
+        Window.partitionBy("filename")
+    )
+    joined = marked.withColumn("_h", last).select(
+        *pages.columns,
+        F.col("_h.page_number").alias("heading_page"),
+        F.col("_h._line").alias("heading_line"),
+    )
     lines = F.split(F.col("raw_text"), "\n", -1)
     before = rstrip_ws(F.array_join(F.slice(lines, 1, F.col("heading_line") - 1), "\n"))
     new_text = (
@@ -159,3 +177,66 @@ __all__ = [
     "BIBLIOGRAPHY_HEADINGS", "WHITESPACE_CLASS", "bibliography_report", "classify_files", "locate_bibliography",
     "page_rows", "quarantine", "run_timestamp", "select_folder_files", "strip_bibliography",
 ]
+
+
+# ── pluggable extractors for binary document formats ───────────────────────
+
+CLASSIFIED_DDL = (
+    "path string, filename string, length long, modified_at timestamp, text string, status string, "
+    "pages array<string>, total_pages int"
+)
+
+
+class PyMuPdfExtractor:
+    """Page texts of a PDF with PyMuPDF, imported inside the task (needs the package on executors)."""
+
+    name = "pymupdf"
+
+    def pages(self, data: bytes) -> list[str]:
+        import fitz
+
+        with fitz.open(stream=data, filetype="pdf") as doc:
+            return [page.get_text("text") for page in doc]
+
+
+class PypdfExtractor:
+    """Page texts of a PDF with pypdf, imported inside the task (needs the package on executors)."""
+
+    name = "pypdf"
+
+    def pages(self, data: bytes) -> list[str]:
+        import io
+
+        from pypdf import PdfReader
+
+        return [page.extract_text() or "" for page in PdfReader(io.BytesIO(data)).pages]
+
+
+def classify_with_extractor(files: DataFrame, extractor) -> DataFrame:
+    """Like :func:`classify_files`, but pages come from ``extractor.pages(bytes)`` run on the executors.
+
+    A file the extractor cannot read is quarantined as unreadable instead of
+    failing the run. Only each file's own bytes are in memory at a time.
+    """
+    import pandas as pd
+
+    def extract(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                status, pages_ = None, None
+                if r.length == 0:
+                    status = "empty"
+                else:
+                    try:
+                        pages_ = [str(p) for p in extractor.pages(bytes(r.content))]
+                    except Exception:
+                        status = "unreadable"
+                if status is None:
+                    status = "readable" if any(p.strip() for p in pages_) else "blank"
+                out.append((r.path, r.filename, r.length, r.modified_at, None, status, pages_,
+                            None if pages_ is None else len(pages_)))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in CLASSIFIED_DDL.split(", ")])
+
+    cols = files.select("path", "filename", "length", "modified_at", "content")
+    return cols.mapInPandas(extract, CLASSIFIED_DDL)

@@ -274,3 +274,23 @@ def test_retrieval_jobs(spark, sf001):
         assert ctx[qid].chunk_ids[rank - 1] == cid
     for qid, r in ctx.items():
         assert r.context == "\n\n".join(texts[c] for c in r.chunk_ids)
+
+
+class _FormFeedExtractor:
+    """A stand-in made up for the test: 'PDF' bytes here are UTF-8 pages split by form feeds."""
+
+    name = "form-feed"
+
+    def pages(self, data: bytes) -> list[str]:
+        return data.decode("utf-8").split("\f")
+
+
+def test_pluggable_extractor_matches_native_decoding(spark, sf001):
+    listing = spark.read.parquet(f"{sf001}/doc_files.parquet")
+    selected = pages.select_folder_files(listing, FOLDER)
+    native = pages.page_rows(pages.classify_files(selected), "ts")
+    plugged = pages.page_rows(pages.classify_with_extractor(selected, _FormFeedExtractor()), "ts")
+    assert bag(plugged.collect()) == bag(native.collect())
+    q_native = pages.quarantine(pages.classify_files(selected))
+    q_plugged = pages.quarantine(pages.classify_with_extractor(selected, _FormFeedExtractor()))
+    assert bag(q_plugged.collect()) == bag(q_native.collect())
