@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.text import strip_ws
-from refinery.operators import faults, layers, merge, regression
+from refinery.operators import faults, joins, layers, merge, regression
 from refinery.session import shared_root, table_location
 from refinery.sources import catalog
 from refinery.sources.landing import DATA_COLUMNS, read_dataset_csv, read_landing_table, write_dataset_csv
@@ -124,11 +124,10 @@ def silver_rejects(spark: SparkSession, root: str, database: str = DATABASE) ->
 # ── statistics ──────────────────────────────────────────────────────────────
 
 
-def _stats_from_fits(counts: DataFrame, fits: DataFrame) -> DataFrame:
-    """Summary rows from per-t counts (t, n_bronze, n_silver, n_gold) and fits (t, mse)."""
-    joined = counts.join(fits.select("t", "mse"), "t", "left")
+def _stats_from_fits(fits: DataFrame) -> DataFrame:
+    """Summary rows from one row per t with n_bronze, n_silver, n_gold and the unrounded mse."""
     mse = F.when(F.col("n_gold") > 0, F.bround(F.col("mse"), 4))
-    return joined.select(
+    return fits.select(
         F.col("t").cast("int").alias("t"),
         F.col("n_bronze").cast("long").alias("n_bronze"),
         F.col("n_silver").cast("long").alias("n_silver"),
@@ -162,8 +161,7 @@ def stats_rows(accepted: DataFrame) -> DataFrame:
             aggs.append(F.covar_pop(a, b).alias(f"cov__{a}__{b}"))
     moments = masked.groupBy("t").agg(*aggs)
     fits = regression.fits_from_moments(moments, carry=("n_bronze",))
-    counts = fits.select("t", "n_bronze", F.col("n").alias("n_silver"), F.col("n").alias("n_gold"))
-    return _stats_from_fits(counts, fits)
+    return _stats_from_fits(fits.select("t", "n_bronze", F.col("n").alias("n_silver"), F.col("n").alias("n_gold"), "mse"))
 
 
 def _require_gold(stats: DataFrame) -> None:
@@ -211,15 +209,15 @@ def medallion_refresh(spark: SparkSession, root: str, database: str = DATABASE)
     silver = spark.table(f"{database}.silver")
     n_bronze = bronze.groupBy(F.col("_t").alias("t")).agg(F.count(F.lit(1)).alias("n_bronze"))
     n_silver = silver.groupBy(F.col("_t").alias("t")).agg(F.count(F.lit(1)).alias("n_silver"))
-    fits = regression.grouped_ols(gold)
+    fits = regression.grouped_ols(gold).select("t", F.col("n").alias("n_gold"), "mse")
     counts = (
         n_bronze.join(n_silver, "t", "left")
-        .join(fits.select("t", F.col("n").alias("n_gold")), "t", "left")
+        .join(fits, "t", "left")
         .select("t", "n_bronze", F.coalesce("n_silver", F.lit(0)).alias("n_silver"),
-                F.coalesce("n_gold", F.lit(0)).alias("n_gold"))
+                F.coalesce("n_gold", F.lit(0)).alias("n_gold"), "mse")
     )
     stats = catalog.write_table(
-        _stats_from_fits(counts, fits),
+        _stats_from_fits(counts),
         f"{database}.stats",
         comment="Per dataset: layer row counts, regression MSE and noise variance estimate",
         quality="gold",
@@ -260,7 +258,7 @@ def fitted_values(spark: SparkSession, root: str) -> DataFrame:
     gold = _gold(spark, root, keep=("Person_ID",))
     fits = regression.grouped_ols(gold).select("t", "intercept", "coefficients")
     fitted = regression.prediction("coefficients", "intercept")
-    return gold.join(fits, "t").select(
+    return joins.join_per_group(gold, fits, "t").select(
         "Person_ID", "t", "Y", fitted.alias("fitted"), (F.col("Y") - fitted).alias("residual")
     )
 
@@ -272,10 +270,10 @@ def iterative_ols_fit(spark: SparkSession, root: str) -> DataFrame:
     ``mse_opt`` is the exact least mean squared residual.
     """
     gold = _gold(spark, root)
-    fits = regression.grouped_ols(gold)
+    fits, _ = joins.materialize_small(regression.grouped_ols(gold))
     pred = regression.prediction("cg_coefficients", "cg_intercept")
     mse_fit = (
-        gold.join(fits.select("t", "cg_intercept", "cg_coefficients"), "t")
+        joins.join_per_group(gold, fits.select("t", "cg_intercept", "cg_coefficients"), "t")
         .groupBy("t")
         .agg(F.avg((F.col("Y") - pred) * (F.col("Y") - pred)).alias("mse_fit"))
     )
