@@ -74,12 +74,13 @@ def silver_chunks(pages: DataFrame, size: int = CHUNK_SIZE, overlap: int = OVERL
 
 
 def file_profile(classified: DataFrame, size: int = CHUNK_SIZE, overlap: int = OVERLAP) -> DataFrame:
-    """Per readable file, from its own row: pages, kept pages, words, characters and chunks.
+    """Per file that decodes as UTF-8 (empty and all-blank files included): pages, kept pages, words,
+    characters and chunks, from the file's own row.
 
     Uses the same stripping, word splitting and chunk arithmetic as the page
     and chunk layers, without exploding or shuffling.
     """
-    readable = classified.where(F.col("status").isin("readable", "blank"))
+    readable = classified.where(F.col("status").isin("readable", "blank", "empty"))
     kept = readable.select(
         "filename",
         "total_pages",

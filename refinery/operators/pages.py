@@ -40,7 +40,8 @@ def select_folder_files(listing: DataFrame, folder: str, suffix: str = ".pdf") -
 def classify_files(files: DataFrame) -> DataFrame:
     """Add ``status`` (empty, unreadable, blank, readable), ``text``, ``pages`` and ``total_pages``.
 
-    ``pages`` holds every form-feed piece, blank ones included.
+    ``pages`` holds every form-feed piece, blank ones included. An empty file is
+    valid UTF-8 with one empty piece; it is reported as ``empty``.
     """
     as_text = F.col("content").cast("string")
     valid = F.expr("is_valid_utf8(cast(content as string))")
@@ -49,7 +50,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         F.when(F.col("length") == 0, F.lit("empty"))
         .when(~valid, F.lit("unreadable"))
         .alias("_status"),
-        F.when((F.col("length") > 0) & valid, as_text).alias("text"),
+        F.when(valid, as_text).alias("text"),
     )
     pages = F.split(F.col("text"), PAGE_SEPARATOR, -1)
     # The form feed is whitespace, so a file is blank when it has no non-whitespace character at all.

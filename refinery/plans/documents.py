@@ -130,7 +130,7 @@ def bibliography_report(spark: SparkSession, root: str, folder: str = PAPER_FOLD
 
 
 def document_corpus_report(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:
-    """Per readable file: total, kept and blank pages, words, chunks and characters."""
+    """Per file that decodes as UTF-8: total, kept and blank pages, words, chunks and characters."""
     return chunking.file_profile(classified_files(spark, root, folder))
 
 

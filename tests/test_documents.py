@@ -176,7 +176,7 @@ def test_corpus_report(spark, sf001, pages_sf001):
     chunks = expected_chunks(rows)
     per_file = {}
     for r, name in _selected(_listing(spark, sf001)):
-        if quarantine.get(r.path) in ("empty", "unreadable"):
+        if quarantine.get(r.path) == "unreadable":
             continue
         total = len(bytes(r.content).decode("utf-8").split("\f"))
         mine = [p for p in rows if p[0] == name]
