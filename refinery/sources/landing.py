@@ -67,25 +67,53 @@ def read_landing_table(spark: SparkSession, path: str, with_row_key: bool = Fals
 
 
 def read_landing_csv(spark: SparkSession, paths: str | list[str], glob: str = "dataset*.csv") -> DataFrame:
-    """Read delivered CSV files directly into landing rows.
+    """Read delivered CSV files directly into landing rows, binding columns by header name.
 
-    Columns bind by header name: a file whose header does not match the declared
-    columns fails the read rather than shifting values. ``landed_at`` is the
-    file's modification time.
+    All files are read in one scan as raw text columns. Each file's header is
+    the row whose values are exactly the declared column names, in any order;
+    a file without such a header fails the read, naming the file. Values are
+    then taken by name and cast to the declared types. ``landed_at`` is the
+    file's modification time. Only files named ``dataset<digits>.csv`` are kept.
     """
-    reader = (
+    from refinery.functions.landing import is_dataset_file
+    from refinery.operators.joins import join_per_group
+
+    width = len(DATA_COLUMNS) + 1
+    raw_schema = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
+    raw = (
         spark.read.format("csv")
-        .options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
+        .options(**{**CSV_OPTIONS, "header": "false"})
         .option("pathGlobFilter", glob)
-        .schema(DATA_SCHEMA)
+        .schema(raw_schema)
+        .load(paths)
+        .select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells"),
+        )
+        .where(is_dataset_file(F.col("source_file")))
+    )
+    names = F.array(*[F.lit(c) for c in DATA_COLUMNS])
+    head = F.slice("cells", 1, len(DATA_COLUMNS))
+    is_header = (
+        F.element_at("cells", width).isNull()
+        & (F.size(F.array_intersect(head, names)) == len(DATA_COLUMNS))
     )
-    df = reader.load(paths)
-    return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        *DATA_COLUMNS,
+    headers = raw.where(is_header).groupBy("source_file").agg(F.first(head).alias("header"))
+    files = raw.select("source_file").distinct()
+    bad = files.join(headers, "source_file", "left_anti").limit(5).collect()
+    if bad:
+        listed = ", ".join(r["source_file"] for r in bad)
+        raise ValueError(f"header does not match the declared columns in: {listed}")
+    positions = headers.select(
+        "source_file", *[F.array_position("header", c).cast("int").alias(f"_p_{c}") for c in DATA_COLUMNS]
     )
+    rows = join_per_group(raw.where(~is_header), positions, "source_file")
+    values = []
+    for field in DATA_SCHEMA.fields:
+        text = F.element_at("cells", F.col(f"_p_{field.name}"))
+        values.append((text if isinstance(field.dataType, StringType) else text.try_cast(field.dataType)).alias(field.name))
+    return rows.select("source_file", "landed_at", *values)
 
 
 def write_dataset_csv(df: DataFrame, folder: str, by: str = "t") -> None:
