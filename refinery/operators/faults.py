@@ -35,48 +35,71 @@ def _outlier_value(u: F.Column) -> F.Column:
 
 
 def plant_outliers(
-    df: DataFrame, key: str, col: str = "Height", by: str = "t", one_in: int = 100, seed: int = 42
+    df: DataFrame,
+    key: str,
+    col: str = "Height",
+    by: str = "t",
+    one_in: int = 100,
+    seed: int = 42,
+    buckets: int = 4096,
 ) -> DataFrame:
     """Overwrite ``col`` in exactly max(1, floor(n / one_in)) rows of each group with an outlier value.
 
-    The chosen rows are those with the smallest draws. A group's cut-off is found
-    among the rows whose draw is below a generous per-group threshold (a few
-    times the share needed), so only about 1/one_in of the rows is ranked and no
-    task sorts a whole group; groups short of candidates are ranked in full.
+    The chosen rows are those with the smallest draws (ties by key). Only rows
+    whose draw is under a generous per-group threshold are candidates (about
+    1/one_in of the rows). Candidates fall into ``buckets`` equal ranges of the
+    draw; per-bucket counts (combined map-side) locate the bucket holding each
+    group's cut, and only that bucket is ranked. No task ever sorts a whole
+    group, however large the group.
     """
-    spark = df.sparkSession
-    u = uniform(seed, "outlier:pick", F.col(key))
-    drawn = df.withColumn("_u", u)
-    sizes = drawn.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_m", F.greatest(F.lit(1), F.floor(F.col("_n") / one_in)).cast("long")
-    )
-    sizes = sizes.withColumn(
-        "_tau", F.least(F.lit(1.0), (F.col("_m") + 6 * F.sqrt("_m") + 10) / F.col("_n"))
+    from refinery.operators.joins import join_per_group, materialize_small
+
+    drawn = df.withColumn("_u", uniform(seed, "outlier:pick", F.col(key)))
+    sizes = (
+        drawn.groupBy(by)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_m", F.greatest(F.lit(1), F.floor(F.col("_n") / one_in)).cast("long"))
+        .withColumn("_tau", F.least(F.lit(1.0), (F.col("_m") + 6 * F.sqrt("_m") + 10) / F.col("_n")))
     )
-    sizes_local = {r[by]: (r["_n"], r["_m"], r["_tau"]) for r in sizes.collect()}
-    # One row per group: the groups are few, so the cut-off table is broadcast.
-    for _ in range(3):
-        limits = spark.createDataFrame(
-            [(g, m, tau) for g, (_, m, tau) in sizes_local.items()],
-            f"{by} {dict(df.dtypes)[by]}, _m long, _tau double",
+    sizes, _ = materialize_small(sizes)
+
+    def counted(limits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        cand = join_per_group(drawn, limits, by).where(F.col("_u") <= F.col("_tau")).withColumn(
+            "_b", F.least(F.lit(buckets - 1), F.floor(F.col("_u") / F.col("_tau") * buckets)).cast("int")
         )
-        cand = drawn.join(F.broadcast(limits), by).where(F.col("_u") <= F.col("_tau"))
-        have = {r[by]: r["c"] for r in cand.groupBy(by).agg(F.count(F.lit(1)).alias("c")).collect()}
-        short = [g for g, (_, m, _) in sizes_local.items() if have.get(g, 0) < m]
-        if not short:
-            break
-        for g in short:
-            n, m, _ = sizes_local[g]
-            sizes_local[g] = (n, m, 1.0)
-    w = F.row_number().over(Window.partitionBy(by).orderBy("_u", key))
+        per_bucket = cand.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_c"))
+        return cand, per_bucket
+
+    cand, per_bucket = counted(sizes)
+    totals = per_bucket.groupBy(by).agg(F.sum("_c").alias("_have"))
+    short = sizes.join(totals, by, "left").where(F.coalesce("_have", F.lit(0)) < F.col("_m")).select(by)
+    if short.limit(1).count() > 0:
+        # Rare: too few draws under the threshold; rank those groups over all their rows.
+        flagged = sizes.join(short.withColumn("_short", F.lit(True)), by, "left")
+        sizes, _ = materialize_small(
+            flagged.withColumn("_tau", F.when(F.col("_short"), F.lit(1.0)).otherwise(F.col("_tau"))).drop("_short")
+        )
+        cand, per_bucket = counted(sizes)
+    before = F.sum("_c").over(
+        Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    located = (
+        per_bucket.withColumn("_before", F.coalesce(before, F.lit(0)))
+        .join(sizes.select(by, "_m"), by)
+        .where((F.col("_before") < F.col("_m")) & (F.col("_before") + F.col("_c") >= F.col("_m")))
+        .select(by, "_b", (F.col("_m") - F.col("_before")).alias("_need"))
+    )
+    located, _ = materialize_small(located)
+    in_cut_bucket = join_per_group(cand.select(by, "_b", "_u", key), located, [by, "_b"])
+    rank = F.row_number().over(Window.partitionBy(by, "_b").orderBy("_u", key))
     cut = (
-        cand.withColumn("_r", w)
-        .where(F.col("_r") == F.col("_m"))
+        in_cut_bucket.withColumn("_r", rank)
+        .where(F.col("_r") == F.col("_need"))
         .select(by, F.col("_u").alias("_cu"), F.col(key).alias("_ck"))
     )
     chosen = F.struct(F.col("_u"), F.col(key)) <= F.struct(F.col("_cu"), F.col("_ck"))
     value = _outlier_value(uniform(seed, "outlier:value", F.col(key)))
-    out = drawn.join(F.broadcast(cut), by, "left").withColumn(
+    out = join_per_group(drawn, cut, by, "left").withColumn(
         col, F.when(F.col("_cu").isNotNull() & chosen, value).otherwise(F.col(col))
     )
     return out.drop("_u", "_cu", "_ck")

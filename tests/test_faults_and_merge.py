@@ -118,3 +118,19 @@ def test_upsert_job_rerun_is_noop(spark, sf0001):
     assert first == second
     persons = {r[5] for r in first}
     assert len(persons) == len(first)
+
+
+def test_plant_outliers_matches_brute_force_with_hot_group(spark):
+    from refinery.functions.random import uniform
+
+    sizes = {1: 5000, 2: 3, 3: 250}
+    rows = [(float(i), 50.0, g, i * 10 + g) for g, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "x double, Height double, t int, k long")
+    out = faults.plant_outliers(df, "k", "Height", "t", one_in=100, seed=5, buckets=8).collect()
+    drawn = df.withColumn("u", uniform(5, "outlier:pick", F.col("k"))).collect()
+    expected = set()
+    for g, n in sizes.items():
+        ranked = sorted((r for r in drawn if r.t == g), key=lambda r: (r.u, r.k))
+        expected |= {r.k for r in ranked[: faults.expected_outlier_count(n)]}
+    assert {r.k for r in out if r.Height != 50.0} == expected
+    assert len(out) == len(rows)
