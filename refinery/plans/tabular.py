@@ -139,8 +139,8 @@ def _stats_from_fits(fits: DataFrame) -> DataFrame:
     )
 
 
-def stats_rows(accepted: DataFrame) -> DataFrame:
-    """Per dataset in one aggregation: layer counts and the regression moments."""
+def stats_moments(accepted: DataFrame) -> DataFrame:
+    """Per dataset in one aggregation: bronze count, gold count ``n``, means and covariances of the gold columns."""
     keep = layers.silver_condition()
     gold_cols = [*layers.FEATURES, layers.TARGET]
     encoded = {
@@ -159,11 +159,20 @@ def stats_rows(accepted: DataFrame) -> DataFrame:
     for i, a in enumerate(gold_cols):
         for b in gold_cols[i:]:
             aggs.append(F.covar_pop(a, b).alias(f"cov__{a}__{b}"))
-    moments = masked.groupBy("t").agg(*aggs)
+    return masked.groupBy("t").agg(*aggs)
+
+
+def stats_from_moments(moments: DataFrame) -> DataFrame:
+    """Summary rows from per-dataset moments (see :func:`stats_moments`)."""
     fits = regression.fits_from_moments(moments, carry=("n_bronze",))
     return _stats_from_fits(fits.select("t", "n_bronze", F.col("n").alias("n_silver"), F.col("n").alias("n_gold"), "mse"))
 
 
+def stats_rows(accepted: DataFrame) -> DataFrame:
+    """Per dataset: layer counts, MSE and variance estimate, from one aggregation over accepted rows."""
+    return stats_from_moments(stats_moments(accepted))
+
+
 def _require_gold(stats: DataFrame) -> None:
     if stats.where(F.col("n_gold") > 0).limit(1).count() == 0:
         raise RuntimeError("no gold data: no dataset file has a row that survives cleaning")

@@ -75,10 +75,18 @@ def test_arrival_counts_and_stats_stream(spark, tmp_path):
         (dt.date(2024, 1, 1), 1): (1, 30), (dt.date(2024, 1, 2), 2): (1, 25),
         (dt.date(2024, 1, 4), 1): (1, 12), (dt.date(2024, 1, 6), 3): (1, 40),
     }
-    bronze, stats = str(tmp_path / "bronze"), str(tmp_path / "stats")
-    land_stream.refresh_stats(land_stream.landing_log_stream(spark, log, 1), bronze, stats, str(tmp_path / "c2")).awaitTermination()
+    state, stats = str(tmp_path / "state"), str(tmp_path / "stats")
+    land_stream.refresh_stats(land_stream.landing_log_stream(spark, log, 1), state, stats, str(tmp_path / "c2")).awaitTermination()
     expected = stats_rows(layers.accepted_rows(rows))
     assert bag(land_stream.read_stats(spark, stats).collect()) == bag(expected.collect())
+    # Replaying the last batch (commit removed) merges into the same earlier state: no double counting.
+    commits = str(tmp_path / "c2" / "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    land_stream.refresh_stats(land_stream.landing_log_stream(spark, log, 1), state, stats, str(tmp_path / "c2")).awaitTermination()
+    assert bag(land_stream.read_stats(spark, stats).collect()) == bag(expected.collect())
 
 
 def test_pages_stream_matches_batch(spark, tmp_path):
