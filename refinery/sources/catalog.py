@@ -61,6 +61,29 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
 
+def union_tagged(frames: dict[int, DataFrame], key: str = "t") -> DataFrame:
+    """Tag each table with its number in ``key`` and union them by column name.
+
+    Duplicated rows stay; tables whose columns differ raise.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    if not frames:
+        raise ValueError("no tables to union")
+    tagged = [df.withColumn(key, F.lit(int(n))) for n, df in sorted(frames.items())]
+    return reduce(lambda a, b: a.unionByName(b), tagged)
+
+
+def preview(df: DataFrame, cols: list[str], n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of ``cols``; ordered first when the sample must be repeatable."""
+    picked = df.select(*cols)
+    if order_by:
+        picked = picked.orderBy(*order_by)
+    return picked.limit(n)
+
+
 def tables_with_prefix(spark: SparkSession, database: str, prefix: str = "gold_") -> dict[int, DataFrame]:
     """All tables of ``database`` named ``<prefix><digits>``, keyed by that number in order.
 

@@ -195,3 +195,32 @@ def test_approximate_reports_within_bounds(spark, sf001):
         n = len(hs)
         ranks = [i + 1 for i, h in enumerate(hs) if h == r.height]
         assert any(abs(k - r.q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_mse_equals_mllib_and_rank_divisor(spark, sf0001):
+    from pyspark.ml.regression import LinearRegression
+
+    gold = tabular._gold(spark, sf0001)
+    fits = {r.t: r for r in regression.grouped_ols(gold).collect()}
+    one = gold.where(F.col("t") == 2).drop("t")
+    model = LinearRegression(featuresCol="features", labelCol="Y", maxIter=200, regParam=0.0).fit(
+        regression.assemble_features(one.select(*layers.FEATURES, "Y"))
+    )
+    assert model.summary.meanSquaredError == pytest.approx(fits[2].mse, rel=1e-6)
+    row = spark.createDataFrame([(0.675, 4, 2)], "mse double, n long, rank int").select(
+        regression.residual_variance(F.col("mse"), F.col("n"), 1).alias("by_features"),
+        regression.residual_variance(F.col("mse"), F.col("n"), F.col("rank")).alias("by_rank"),
+    ).first()
+    assert (row.by_features, row.by_rank) == (0.9, 1.35)
+
+
+def test_union_tagged_and_preview(spark):
+    from refinery.sources.catalog import preview, union_tagged
+
+    a = spark.createDataFrame([(1.0,), (1.0,)], "x double")
+    b = spark.createDataFrame([(2.0,)], "x double")
+    both = union_tagged({3: b, 1: a})
+    assert sorted((r.x, r.t) for r in both.collect()) == [(1.0, 1), (1.0, 1), (2.0, 3)]
+    with pytest.raises(Exception):
+        union_tagged({1: a, 2: spark.createDataFrame([(1,)], "y int")}).collect()
+    assert [r.t for r in preview(both, ["t"], 2, order_by=["t"]).collect()] == [1, 1]
