@@ -74,24 +74,45 @@ def near_duplicate_documents(
 ) -> DataFrame:
     """Pairs of files (file_a < file_b) whose exact shingle Jaccard similarity is at least ``threshold``.
 
-    Candidates are pairs sharing a band bucket; with 16 bands of 4 a pair at
-    similarity 0.9 is missed with probability below 1e-7.
+    Files with identical shingle sets are first collapsed to one representative
+    (by a 256-bit digest of the sorted set), so a group of copies enters the
+    banding join once. Candidates are representatives sharing a band bucket;
+    with 16 bands of 4 a pair at similarity 0.9 is missed with probability below
+    1e-7. Candidates are checked with the exact Jaccard similarity, then expanded
+    back to the files they stand for. Every pair inside a group of copies has
+    similarity 1 and belongs in the result, so that part of the output is as
+    large as the report itself.
     """
     shared_root(pages.sparkSession)
-    # Shingle sets feed both the signatures and the exact check: compute them once.
-    sh = file_shingles(pages, width).checkpoint(eager=True)
-    banded = minhash_bands(sh, bands, rows)
+    digest = F.sha2(F.array_join(F.transform(F.array_sort("shingles"), lambda x: x.cast("string")), ","), 256)
+    # Shingle sets feed the signatures, the exact check and the expansion: compute them once.
+    sh = file_shingles(pages, width).withColumn("set_id", digest).checkpoint(eager=True)
+    members = sh.select("filename", "set_id")
+    reps = sh.groupBy("set_id").agg(F.min("filename").alias("filename"), F.first("shingles").alias("shingles"))
+    banded = minhash_bands(reps.select("filename", "shingles"), bands, rows)
     a, b = banded.alias("a"), banded.alias("b")
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
         .where(F.col("a.filename") < F.col("b.filename"))
-        .select(F.col("a.filename").alias("file_a"), F.col("b.filename").alias("file_b"))
+        .select(F.col("a.filename").alias("rep_a"), F.col("b.filename").alias("rep_b"))
         .distinct()
     )
-    sa = sh.select(F.col("filename").alias("file_a"), F.col("shingles").alias("sa"))
-    sb = sh.select(F.col("filename").alias("file_b"), F.col("shingles").alias("sb"))
-    scored = cand.join(sa, "file_a").join(sb, "file_b").select(
-        "file_a", "file_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
+    ra = reps.select(F.col("filename").alias("rep_a"), F.col("set_id").alias("set_a"), F.col("shingles").alias("sa"))
+    rb = reps.select(F.col("filename").alias("rep_b"), F.col("set_id").alias("set_b"), F.col("shingles").alias("sb"))
+    similar = (
+        cand.join(ra, "rep_a")
+        .join(rb, "rep_b")
+        .select("set_a", "set_b", (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
     )
-    return scored.where(F.col("jaccard") >= threshold)
+    ma = members.select(F.col("filename").alias("fa"), F.col("set_id").alias("set_a"))
+    mb = members.select(F.col("filename").alias("fb"), F.col("set_id").alias("set_b"))
+    across = similar.join(ma, "set_a").join(mb, "set_b").select(
+        F.least("fa", "fb").alias("file_a"), F.greatest("fa", "fb").alias("file_b"), "jaccard"
+    )
+    copies = (
+        ma.join(mb, F.col("set_a") == F.col("set_b"))
+        .where(F.col("fa") < F.col("fb"))
+        .select(F.col("fa").alias("file_a"), F.col("fb").alias("file_b"), F.lit(1.0).alias("jaccard"))
+    )
+    return across.unionByName(copies)
