@@ -28,6 +28,9 @@ class HashingEncoder:
     model files and is deterministic, so equal texts give equal vectors.
     """
 
+    # Cheaper to recompute than to shuffle texts for de-duplication.
+    encode_distinct = False
+
     def __init__(self, dim: int = 64):
         self.dim = int(dim)
         self.name = f"hashing-{self.dim}"
@@ -50,6 +53,9 @@ class SentenceTransformerEncoder:
     executor; the import happens on first use, inside the task.
     """
 
+    # A forward pass costs far more than a shuffle of the text: encode each distinct text once.
+    encode_distinct = True
+
     def __init__(self, model_name: str = "all-MiniLM-L6-v2", device: str | None = None):
         self.model_name = model_name
         self.device = device
@@ -90,9 +96,30 @@ def embedding_udf(encoder, batch_size: int = BATCH_SIZE):
     return embed
 
 
-def embed(df: DataFrame, encoder, col: str = "chunk_text", out: str = "embedding", batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Append ``out``: the unit-length embedding of ``col``; every input column stays."""
-    return df.withColumn(out, embedding_udf(encoder, batch_size)(F.col(col)))
+def embed(
+    df: DataFrame,
+    encoder,
+    col: str = "chunk_text",
+    out: str = "embedding",
+    batch_size: int = BATCH_SIZE,
+    distinct: bool | None = None,
+) -> DataFrame:
+    """Append ``out``: the unit-length embedding of ``col``; every input column stays.
+
+    With ``distinct`` (default: the encoder's ``encode_distinct``), each distinct
+    text is encoded once and its vector joined back to every row holding it;
+    the join is keyed by a hash of the text plus the text, and a text shared by
+    very many rows is split by adaptive skew handling.
+    """
+    udf = embedding_udf(encoder, batch_size)
+    if distinct is None:
+        distinct = bool(getattr(encoder, "encode_distinct", False))
+    if not distinct:
+        return df.withColumn(out, udf(F.col(col)))
+    keyed = df.withColumn("_text_key", F.xxhash64(col))
+    texts = keyed.select("_text_key", col).where(F.col(col).isNotNull()).dropDuplicates(["_text_key", col])
+    vectors = texts.withColumn(out, udf(F.col(col)))
+    return keyed.join(vectors, ["_text_key", col], "left").drop("_text_key").select(*df.columns, out)
 
 
 def l2_normalize(col: Column) -> Column:

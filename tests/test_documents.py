@@ -294,3 +294,13 @@ def test_pluggable_extractor_matches_native_decoding(spark, sf001):
     q_native = pages.quarantine(pages.classify_files(selected))
     q_plugged = pages.quarantine(pages.classify_with_extractor(selected, _FormFeedExtractor()))
     assert bag(q_plugged.collect()) == bag(q_native.collect())
+
+
+def test_distinct_encoding_gives_same_rows(spark):
+    enc = vectors.HashingEncoder(16)
+    texts = [("a b c",), ("a b c",), ("zeta",), ("a b c",), ("",)]
+    df = spark.createDataFrame([(i, t[0]) for i, t in enumerate(texts)], "id int, chunk_text string")
+    once = vectors.embed(df, enc, distinct=True).collect()
+    every = vectors.embed(df, enc, distinct=False).collect()
+    assert bag(once) == bag(every)
+    assert [r.id for r in sorted(once, key=lambda r: r.id)] == [0, 1, 2, 3, 4]
