@@ -541,3 +541,18 @@ def silver_upsert_by_person(spark: SparkSession, root: str, database: str = DATA
         merged, name, comment="Latest cleaned row per person across deliveries", quality="silver"
     )
     return stored.select(*layers.SILVER_COLUMNS, "landed_at")
+
+
+def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and first failed cleaning rule: rows dropped and their share of the dataset's bronze rows.
+
+    A compact feed for a data-loss dashboard; one aggregation, combined map-side.
+    """
+    acc = _accepted(spark, root)
+    flagged = acc.select("t", layers.reject_reason().alias("reason"))
+    per_t = flagged.groupBy("t").agg(F.count(F.lit(1)).alias("n_bronze"))
+    per_reason = flagged.where(F.col("reason").isNotNull()).groupBy("t", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    return per_reason.join(per_t, "t").select(
+        F.col("t").cast("int"), "reason", "rows",
+        F.bround(100.0 * F.col("rows") / F.col("n_bronze"), 2).alias("pct_of_bronze"),
+    )

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.operators import chunks as chunking
-from refinery.operators import dedup, pages, search, vectors
+from refinery.operators import pages, search, vectors
 from refinery.plans import documents
 from tests.conftest import bag
 

@@ -147,6 +147,7 @@ SQL_CHECKS = [
     ("repeated_person_report", "repeated_person_report"),
     ("gold_feature_profile", "gold_feature_profile"),
     ("feature_correlations", "feature_correlations"),
+    ("reject_reason_counts", "reject_reason_counts"),
 ]
 
 
