@@ -112,3 +112,18 @@ def test_pages_stream_matches_batch(spark, tmp_path):
     expected = chunking.silver_chunks(pages.page_rows(classified, "ts")).drop("ingestion_ts")
     assert bag(doc_stream.read_chunks(spark, out).drop("ingestion_ts").collect()) == bag(expected.collect())
     assert [r.filename for r in doc_stream.read_quarantine(spark, out).collect()] == ["bad.pdf"]
+
+
+def test_csv_delivery_stream(spark, tmp_path):
+    header = "Age,Height,Weight,TotalMoney,Edu,Sex,Avgbpm,Person_ID,date,Y"
+    drop = tmp_path / "landing" / "drop_00001"
+    drop.mkdir(parents=True)
+    (drop / "dataset1.csv").write_text(header + "\n30,50,70,100,MSc,M,60,p1,2023-01-02,1.5\n31,,71,NaN,\"a,b\",F,61,p2,2023-01-03,\n")
+    (drop / "dataset_2.csv").write_text(header + "\n1,1,1,1,MSc,M,1,x,2023-01-01,1\n")
+    out, ckpt = str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    stream = land_stream.landing_csv_stream(spark, str(tmp_path / "landing" / "*"), 1)
+    land_stream.ingest_bronze(stream, out, ckpt).awaitTermination()
+    rows = {r.Person_ID: r for r in land_stream.read_bronze(spark, out).collect()}
+    assert set(rows) == {"p1", "p2"}
+    assert rows["p2"].Edu == "a,b" and rows["p2"].Height is None and rows["p1"]._t == 1
+    assert rows["p1"].source_file.endswith("/drop_00001/dataset1.csv")
