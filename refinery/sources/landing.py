@@ -66,7 +66,9 @@ def read_landing_table(spark: SparkSession, path: str, with_row_key: bool = Fals
     return df.select(*cols)
 
 
-def read_landing_csv(spark: SparkSession, paths: str | list[str], glob: str = "dataset*.csv") -> DataFrame:
+def read_landing_csv(
+    spark: SparkSession, paths: str | list[str], glob: str = "dataset*.csv", multiline: bool = False
+) -> DataFrame:
     """Read delivered CSV files directly into landing rows, binding columns by header name.
 
     All files are read in one scan as raw text columns. Each file's header is
@@ -74,6 +76,10 @@ def read_landing_csv(spark: SparkSession, paths: str | list[str], glob: str = "d
     a file without such a header fails the read, naming the file. Values are
     then taken by name and cast to the declared types. ``landed_at`` is the
     file's modification time. Only files named ``dataset<digits>.csv`` are kept.
+
+    By default files are split across tasks, so one very large delivery is read
+    in parallel; the header is recognised by its values wherever the split
+    starts. ``multiline`` allows quoted line breaks but reads each file in one task.
     """
     from refinery.functions.landing import is_dataset_file
     from refinery.operators.joins import join_per_group
@@ -82,7 +88,7 @@ def read_landing_csv(spark: SparkSession, paths: str | list[str], glob: str = "d
     raw_schema = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
     raw = (
         spark.read.format("csv")
-        .options(**{**CSV_OPTIONS, "header": "false"})
+        .options(**{**CSV_OPTIONS, "header": "false", "multiLine": str(multiline).lower()})
         .option("pathGlobFilter", glob)
         .schema(raw_schema)
         .load(paths)
