@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,16 +37,22 @@ class HashingEncoder:
         self.name = f"hashing-{self.dim}"
 
     def bucket(self, word: str) -> int:
-        return int(hashlib.md5(word.encode("utf-8")).hexdigest()[:8], 16) % self.dim
+        return _word_hash(word) % self.dim
 
     def encode(self, texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), self.dim))
         for i, text in enumerate(texts):
             for word in text.split():
-                out[i, self.bucket(word)] += 1.0
+                out[i, _word_hash(word) % self.dim] += 1.0
         return out
 
 
+@lru_cache(maxsize=1 << 20)
+def _word_hash(word: str) -> int:
+    """First 8 hex digits of the word's MD5 as an integer; memoised per worker, as words repeat."""
+    return int(hashlib.md5(word.encode("utf-8")).hexdigest()[:8], 16)
+
+
 class SentenceTransformerEncoder:
     """A sentence-transformers model (default all-MiniLM-L6-v2, 384 dimensions), loaded once per task.
 
