@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,23 +35,27 @@ class HashingEncoder:
         self.dim = int(dim)
         self.name = f"hashing-{self.dim}"
 
+    def __getstate__(self):
+        return {"dim": self.dim, "name": self.name}
+
     def bucket(self, word: str) -> int:
-        return _word_hash(word) % self.dim
+        """md5(word)[:8] mod dim, remembered per task because words repeat."""
+        cache = self.__dict__.setdefault("_buckets", {})
+        b = cache.get(word)
+        if b is None:
+            b = int(hashlib.md5(word.encode("utf-8")).hexdigest()[:8], 16) % self.dim
+            if len(cache) < 1 << 20:
+                cache[word] = b
+        return b
 
     def encode(self, texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), self.dim))
         for i, text in enumerate(texts):
             for word in text.split():
-                out[i, _word_hash(word) % self.dim] += 1.0
+                out[i, self.bucket(word)] += 1.0
         return out
 
 
-@lru_cache(maxsize=1 << 20)
-def _word_hash(word: str) -> int:
-    """First 8 hex digits of the word's MD5 as an integer; memoised per worker, as words repeat."""
-    return int(hashlib.md5(word.encode("utf-8")).hexdigest()[:8], 16)
-
-
 class SentenceTransformerEncoder:
     """A sentence-transformers model (default all-MiniLM-L6-v2, 384 dimensions), loaded once per task.
 
