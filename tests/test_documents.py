@@ -110,6 +110,7 @@ def test_separator_whitespace_and_zero_width_space(spark):
 
 
 def test_small_folder_rules(spark):
+    # Made-up files for the test; bad.pdf is deliberately invalid UTF-8.
     files = [
         ("/volumes/papers/a.pdf", " one two\n\f \n\fthree".encode()),
         ("/volumes/papers/B.PDF", b"x"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators import faults, layers, merge
 from refinery.plans import tabular
-from refinery.plans.sql import reference_sql
+from refinery.plans.sql import result_sql
 from refinery.sources.landing import LANDING_SCHEMA, read_dataset_csv, write_dataset_csv
 from tests.conftest import bag, duck
 
@@ -57,7 +57,7 @@ def test_plant_outliers_exact_counts(spark, sf001):
 
 def test_csv_export_round_trip(spark, sf001):
     got = tabular.dataset_csv_export(spark, sf001)
-    expected = duck(sf001).sql(reference_sql("dataset_csv_export")).fetchall()
+    expected = duck(sf001).sql(result_sql("dataset_csv_export")).fetchall()
     assert bag(got.collect(), 15) == bag(expected, 15)
 
 
@@ -78,6 +78,7 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
 
 
 def _landing_rows(spark):
+    """Made-up deliveries for the test: persons a and b are re-sent later with corrected values."""
     t0 = dt.datetime(2024, 1, 1)
 
     def r(pid, weight, y, file, day):

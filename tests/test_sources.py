@@ -19,6 +19,7 @@ def _write(folder, name, text):
 
 
 def test_csv_deliveries_bind_by_name(spark, tmp_path):
+    # Made-up deliveries for the test, one with its columns in another order.
     drop = str(tmp_path / "landing" / "drop_00001")
     _write(drop, "dataset1.csv", HEADER + "\n30,50,70,100.5,MSc,M,60,p1,2023-01-02,1.5\n31,,71,NaN,\"a,b\",F,61,p2,2023-01-03,\n")
     reordered = "Y,date,Person_ID,Avgbpm,Sex,Edu,TotalMoney,Weight,Height,Age"
@@ -34,6 +35,7 @@ def test_csv_deliveries_bind_by_name(spark, tmp_path):
 
 
 def test_csv_header_mismatch_fails(spark, tmp_path):
+    # Made-up deliveries for the test; dataset2.csv has a misspelt header.
     drop = str(tmp_path / "landing" / "drop_00002")
     _write(drop, "dataset1.csv", HEADER + "\n30,50,70,100,MSc,M,60,p1,2023-01-02,1.5\n")
     _write(drop, "dataset2.csv", HEADER.replace("Avgbpm", "AvgBpm") + "\n30,50,70,100,MSc,M,60,p9,2023-01-02,1.5\n")

@@ -16,6 +16,7 @@ from tests.conftest import bag
 
 
 def _rows(spark, files):
+    """Made-up landing rows for the test: n rows per named delivery file, one day apart."""
     t0 = dt.datetime(2024, 1, 1)
     out = []
     for i, (name, n) in enumerate(files):
@@ -90,6 +91,7 @@ def test_arrival_counts_and_stats_stream(spark, tmp_path):
 
 
 def test_pages_stream_matches_batch(spark, tmp_path):
+    # Made-up files for the test; bad.pdf is deliberately invalid UTF-8.
     contents = {
         "/volumes/papers/a.pdf": "one two three\fREFERENCES\n1. x".encode(),
         "/volumes/papers/b.pdf": " ".join(f"w{i}" for i in range(400)).encode(),
@@ -115,6 +117,7 @@ def test_pages_stream_matches_batch(spark, tmp_path):
 
 
 def test_csv_delivery_stream(spark, tmp_path):
+    # Made-up deliveries for the test.
     header = "Age,Height,Weight,TotalMoney,Edu,Sex,Avgbpm,Person_ID,date,Y"
     drop = tmp_path / "landing" / "drop_00001"
     drop.mkdir(parents=True)

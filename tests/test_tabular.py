@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators import layers, regression
 from refinery.plans import tabular
-from refinery.plans.sql import reference_sql
+from refinery.plans.sql import result_sql
 from refinery.sources.landing import LANDING_SCHEMA
 from tests.conftest import bag, duck
 
@@ -152,9 +152,9 @@ SQL_CHECKS = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_CHECKS)
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_result_sql(spark, sf001, job, sql):
     got = bag(getattr(tabular, job)(spark, sf001).collect())
-    expected = bag(duck(sf001).sql(reference_sql(sql)).fetchall())
+    expected = bag(duck(sf001).sql(result_sql(sql)).fetchall())
     assert got == expected
 
 
