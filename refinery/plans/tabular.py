@@ -140,7 +140,11 @@ def _stats_from_fits(fits: DataFrame) -> DataFrame:
 
 
 def stats_moments(accepted: DataFrame) -> DataFrame:
-    """Per dataset in one aggregation: bronze count, gold count ``n``, means and covariances of the gold columns."""
+    """Per dataset and pair of gold columns, in one aggregation: counts, means and covariance.
+
+    Rows that silver drops carry NULLs, so they count in ``rows`` (bronze) but
+    not in ``n`` (gold).
+    """
     keep = layers.silver_condition()
     gold_cols = [*layers.FEATURES, layers.TARGET]
     encoded = {
@@ -149,23 +153,16 @@ def stats_moments(accepted: DataFrame) -> DataFrame:
         "Edu_PhD": (F.col("Edu") == "PhD").cast("double"),
         "Sex_M": (F.col("Sex") == "M").cast("double"),
     }
-    masked = accepted.select(
-        "t",
-        keep.alias("_keep"),
-        *[F.when(keep, encoded.get(c, F.col(c))).alias(c) for c in gold_cols],
-    )
-    aggs = [F.count(F.lit(1)).alias("n_bronze"), F.count_if("_keep").alias("n")]
-    aggs += [F.avg(c).alias(f"mean__{c}") for c in gold_cols]
-    for i, a in enumerate(gold_cols):
-        for b in gold_cols[i:]:
-            aggs.append(F.covar_pop(a, b).alias(f"cov__{a}__{b}"))
-    return masked.groupBy("t").agg(*aggs)
+    masked = accepted.select("t", *[F.when(keep, encoded.get(c, F.col(c))).alias(c) for c in gold_cols])
+    return regression.pair_moments(masked, "t", gold_cols)
 
 
-def stats_from_moments(moments: DataFrame) -> DataFrame:
-    """Summary rows from per-dataset moments (see :func:`stats_moments`)."""
-    fits = regression.fits_from_moments(moments, carry=("n_bronze",))
-    return _stats_from_fits(fits.select("t", "n_bronze", F.col("n").alias("n_silver"), F.col("n").alias("n_gold"), "mse"))
+def stats_from_moments(pairs: DataFrame) -> DataFrame:
+    """Summary rows from per-dataset pair moments (see :func:`stats_moments`)."""
+    fits = regression.fits_from_pairs(pairs)
+    return _stats_from_fits(
+        fits.select("t", F.col("rows").alias("n_bronze"), F.col("n").alias("n_silver"), F.col("n").alias("n_gold"), "mse")
+    )
 
 
 def stats_rows(accepted: DataFrame) -> DataFrame:
@@ -328,15 +325,13 @@ def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     cols = list(layers.GOLD_COLUMNS)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     aggs = [F.count(F.lit(1)).alias("n")]
-    for a, b in pairs:
-        aggs.append(F.corr(a, b).alias(f"r__{a}__{b}"))
-        aggs.append(F.stddev_pop(a).alias(f"sa__{a}__{b}"))
-        aggs.append(F.stddev_pop(b).alias(f"sb__{a}__{b}"))
+    aggs += [F.corr(a, b).alias(f"r__{a}__{b}") for a, b in pairs]
+    aggs += [F.stddev_pop(c).alias(f"sd__{c}") for c in cols]
     wide = gold.groupBy("t").agg(*aggs)
     entries = []
     for a, b in pairs:
         r = F.col(f"r__{a}__{b}")
-        ok = (F.col("n") >= 2) & (F.col(f"sa__{a}__{b}") > 0) & (F.col(f"sb__{a}__{b}") > 0) & ~F.isnan(r)
+        ok = (F.col("n") >= 2) & (F.col(f"sd__{a}") > 0) & (F.col(f"sd__{b}") > 0) & ~F.isnan(r)
         entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.when(ok, r).alias("r")))
     return wide.select("t", "n", F.explode(F.array(*entries)).alias("e")).select(
         F.col("t").cast("int"), "e.column_a", "e.column_b", F.col("n").cast("long"), "e.r"
