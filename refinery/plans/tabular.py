@@ -320,21 +320,25 @@ def _unpivot(df: DataFrame, ids: list[str], columns: list[str], fields: list[str
 
 
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of every pair of gold columns per dataset (45 pairs)."""
-    gold = _gold(spark, root)
+    """Pearson correlation of every pair of gold columns per dataset (45 pairs).
+
+    Built from the per-pair moments of the regression pass: r = cov / sqrt(var_a · var_b),
+    NULL when fewer than two rows or a column is constant.
+    """
     cols = list(layers.GOLD_COLUMNS)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.corr(a, b).alias(f"r__{a}__{b}") for a, b in pairs]
-    aggs += [F.stddev_pop(c).alias(f"sd__{c}") for c in cols]
-    wide = gold.groupBy("t").agg(*aggs)
-    entries = []
-    for a, b in pairs:
-        r = F.col(f"r__{a}__{b}")
-        ok = (F.col("n") >= 2) & (F.col(f"sd__{a}") > 0) & (F.col(f"sd__{b}") > 0) & ~F.isnan(r)
-        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.when(ok, r).alias("r")))
-    return wide.select("t", "n", F.explode(F.array(*entries)).alias("e")).select(
-        F.col("t").cast("int"), "e.column_a", "e.column_b", F.col("n").cast("long"), "e.r"
+    pairs = regression.pair_moments(_gold(spark, root), "t", cols)
+    var = pairs.where(F.col("i") == F.col("j")).select("t", F.col("i").alias("k"), F.col("cov").alias("var"))
+    va = var.select("t", F.col("k").alias("i"), F.col("var").alias("var_a"))
+    vb = var.select("t", F.col("k").alias("j"), F.col("var").alias("var_b"))
+    off = pairs.where(F.col("i") < F.col("j")).join(va, ["t", "i"]).join(vb, ["t", "j"])
+    ok = (F.col("n") >= 2) & (F.col("var_a") > 0) & (F.col("var_b") > 0)
+    names = F.array(*[F.lit(c) for c in cols])
+    return off.select(
+        F.col("t").cast("int"),
+        F.element_at(names, F.col("i") + 1).alias("column_a"),
+        F.element_at(names, F.col("j") + 1).alias("column_b"),
+        F.col("n").cast("long"),
+        F.when(ok, F.col("cov") / F.sqrt(F.col("var_a") * F.col("var_b"))).alias("r"),
     )
 
 
