@@ -146,16 +146,16 @@ def top_k_binary(
     query_col: str = "question_id",
     item_col: str = "chunk_id",
     vec: str = "embedding",
-    bits: int = 256,
+    bits: int = 512,
     candidates_per_partition: int | None = None,
     seed: int = 42,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Approximate top-k: rank by Hamming distance of random-hyperplane sign codes, then re-rank exactly.
 
-    Stage one scans a narrow table of ``bits``-bit codes (1/32 of float32
-    vectors at 1 bit per float) and keeps, per query and partition, the items
-    with the nearest codes. Stage two joins only those candidates back to their
+    Stage one ranks items by ``bits``-bit codes (512 bits are 64 bytes, against
+    1,536 bytes for a 384-dimensional float vector) and keeps, per query and
+    partition, the ``20·k`` items with the nearest codes. Stage two joins only those candidates back to their
     vectors and ranks them by the exact dot product, so every reported score is
     exact and only the candidate set is approximate.
     """
@@ -168,7 +168,7 @@ def top_k_binary(
         return _rank(spark.createDataFrame([], _HIT_SCHEMA), k, query_col, item_col)
     if n_q * (bits // 8 + dim * 8) > broadcast_limit_bytes:
         return top_k_exact(queries, corpus, k, query_col, item_col, vec, broadcast_limit_bytes)
-    keep = candidates_per_partition or 10 * k
+    keep = candidates_per_partition or 20 * k
     planes = np.random.default_rng(seed).standard_normal((bits, dim))
     # The query codes are bounded by the check above; they travel to every task.
     local = q.toPandas()
