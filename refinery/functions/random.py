@@ -7,6 +7,8 @@ number wherever it is processed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,4 +26,4 @@ def standard_normal(seed: int, salt: str, *key: Column) -> Column:
     """A standard normal draw by the Box-Muller transform of two uniforms."""
     u1 = uniform(seed, salt + ":1", *key)
     u2 = uniform(seed, salt + ":2", *key)
-    return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * 3.141592653589793 * u2)
+    return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)

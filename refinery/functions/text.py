@@ -43,8 +43,3 @@ def split_words(stripped: Column) -> Column:
     return F.when(F.length(stripped) == 0, F.array().cast("array<string>")).otherwise(
         F.split(stripped, _RUN, -1)
     )
-
-
-def word_count(col: Column) -> Column:
-    """Number of words of any text (stripping first)."""
-    return F.size(split_words(strip_ws(col)))

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions.text import strip_ws
+from refinery.functions.text import is_blank
 from refinery.operators import faults, joins, layers, merge, regression
 from refinery.session import shared_root, table_location
 from refinery.sources import catalog
@@ -395,7 +395,7 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
         numeric = c in layers.NUMERIC_COLUMNS
         aggs.append(F.count_if(col.isNull()).alias(f"nulls__{c}"))
         aggs.append((F.count_if(F.isnan(col)) if numeric else F.lit(0).cast("long")).alias(f"nans__{c}"))
-        blank = F.length(strip_ws(col)) == 0
+        blank = is_blank(col)
         aggs.append((F.lit(0).cast("long") if numeric else F.count_if(blank)).alias(f"blanks__{c}"))
     wide = acc.groupBy("t").agg(*aggs)
     long = _unpivot(wide, ["t", "rows"], list(DATA_COLUMNS), ["nulls", "nans", "blanks"])

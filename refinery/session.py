@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; callers may pass their own builder instead.
@@ -51,8 +49,3 @@ def table_location(spark: SparkSession, name: str) -> str:
     database, _, table = name.rpartition(".")
     database = database or "default"
     return f"{warehouse_root(spark)}/{database}.db/{table}"
-
-
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared root for one run's intermediate data."""
-    return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from refinery.operators import pages
 from refinery.sources import catalog
+from refinery.sources.documents import read_document_folder
 from refinery.sources.landing import read_landing_csv
 
 HEADER = "Age,Height,Weight,TotalMoney,Edu,Sex,Avgbpm,Person_ID,date,Y"
@@ -60,3 +62,18 @@ def test_numbered_table_family(spark):
     assert list(found) == [2, 10]
     with pytest.raises(RuntimeError):
         catalog.tables_with_prefix(spark, "family_test", "silver_")
+
+
+def test_document_folder_listing(spark, tmp_path):
+    # Made-up files for the test.
+    folder = tmp_path / "papers"
+    (folder / "archive").mkdir(parents=True)
+    (folder / "a.pdf").write_bytes("one\ftwo".encode())
+    (folder / "b.PDF").write_bytes(b"x")
+    (folder / "archive" / "c.pdf").write_bytes(b"y")
+    listing = read_document_folder(spark, str(folder))
+    rows = {r.path.rsplit("/", 1)[-1]: r for r in listing.collect()}
+    assert rows["a.pdf"].length == 7 and bytes(rows["a.pdf"].content) == "one\ftwo".encode()
+    assert "c.pdf" not in rows
+    picked = pages.select_folder_files(listing, str(folder)).collect()
+    assert [r.filename for r in picked] == ["a.pdf"]

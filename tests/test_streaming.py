@@ -114,6 +114,7 @@ def test_pages_stream_matches_batch(spark, tmp_path):
     expected = chunking.silver_chunks(pages.page_rows(classified, "ts")).drop("ingestion_ts")
     assert bag(doc_stream.read_chunks(spark, out).drop("ingestion_ts").collect()) == bag(expected.collect())
     assert [r.filename for r in doc_stream.read_quarantine(spark, out).collect()] == ["bad.pdf"]
+    assert doc_stream.read_pages(spark, out).count() == pages.page_rows(classified, "ts").count()
 
 
 def test_csv_delivery_stream(spark, tmp_path):
