@@ -176,15 +176,21 @@ def _require_gold(stats: DataFrame) -> None:
 
 
 def stats_summary(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
-    """Write the stats table: per dataset, rows kept per layer, MSE and variance estimate."""
-    stats = stats_rows(_accepted(spark, root))
+    """Write the stats table: per dataset, rows kept per layer, MSE and variance estimate.
+
+    The summary (one row per dataset) is computed once into the shared checkpoint
+    folder and checked before anything is written: without gold data the job
+    fails and the stored table stays as it was.
+    """
+    shared_root(spark)
+    stats = stats_rows(_accepted(spark, root)).checkpoint(eager=True)
+    _require_gold(stats)
     stored = catalog.write_table(
         stats,
         f"{database}.stats",
         comment="Per dataset: layer row counts, regression MSE and noise variance estimate",
         quality="gold",
     )
-    _require_gold(stored)
     return stored.orderBy("t")
 
 
@@ -208,10 +214,11 @@ def medallion_refresh(spark: SparkSession, root: str, database: str = DATABASE)
     Every table is replaced as a whole, so a rerun after a failure converges to
     the same tables. Fails when no dataset file is found.
     """
+    shared_root(spark)
+    if _accepted(spark, root).limit(1).count() == 0:
+        raise RuntimeError("no dataset<t>.csv file found in the landing rows")
     gold = tabular_layers(spark, root, database)
     bronze = spark.table(f"{database}.bronze")
-    if bronze.limit(1).count() == 0:
-        raise RuntimeError("no dataset<t>.csv file found in the landing rows")
     silver = spark.table(f"{database}.silver")
     n_bronze = bronze.groupBy(F.col("_t").alias("t")).agg(F.count(F.lit(1)).alias("n_bronze"))
     n_silver = silver.groupBy(F.col("_t").alias("t")).agg(F.count(F.lit(1)).alias("n_silver"))
@@ -222,13 +229,14 @@ def medallion_refresh(spark: SparkSession, root: str, database: str = DATABASE)
         .select("t", "n_bronze", F.coalesce("n_silver", F.lit(0)).alias("n_silver"),
                 F.coalesce("n_gold", F.lit(0)).alias("n_gold"), "mse")
     )
+    summary = _stats_from_fits(counts).checkpoint(eager=True)
+    _require_gold(summary)
     stats = catalog.write_table(
-        _stats_from_fits(counts),
+        summary,
         f"{database}.stats",
         comment="Per dataset: layer row counts, regression MSE and noise variance estimate",
         quality="gold",
     )
-    _require_gold(stats)
     catalog.write_table(
         gold,
         f"{database}.gold_main",

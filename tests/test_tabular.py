@@ -225,3 +225,18 @@ def test_union_tagged_and_preview(spark):
     with pytest.raises(Exception):
         union_tagged({1: a, 2: spark.createDataFrame([(1,)], "y int")}).collect()
     assert [r.t for r in preview(both, ["t"], 2, order_by=["t"]).collect()] == [1, 1]
+
+
+def test_jobs_fail_before_writing_without_data(spark, tmp_path, sf0001):
+    # Made-up landing rows for the test: only rejected file names.
+    rows = spark.createDataFrame([row("/landing/drop_00001/Dataset2.csv"), row("/landing/drop_00001/dataset2.csv.bak")],
+                                 LANDING_SCHEMA)
+    root = str(tmp_path / "tables")
+    rows.write.parquet(f"{root}/measurements.parquet")
+    before = bag(tabular.stats_summary(spark, sf0001, database="empty_test").collect())
+    with pytest.raises(RuntimeError):
+        tabular.stats_summary(spark, root, database="empty_test")
+    assert bag(spark.table("empty_test.stats").collect()) == before
+    with pytest.raises(RuntimeError):
+        tabular.medallion_refresh(spark, root, database="empty_test2")
+    assert not spark.catalog.tableExists("empty_test2.bronze")
