@@ -305,3 +305,12 @@ def test_distinct_encoding_gives_same_rows(spark):
     every = vectors.embed(df, enc, distinct=False).collect()
     assert bag(once) == bag(every)
     assert [r.id for r in sorted(once, key=lambda r: r.id)] == [0, 1, 2, 3, 4]
+
+
+def test_embedding_values_are_the_encoder_output(spark, sf001):
+    enc = documents.DEFAULT_ENCODER
+    for r in documents.gold_embeddings(spark, sf001, database="emb_check").collect():
+        assert np.array_equal(np.asarray(r.embedding, dtype=np.float32), vectors.unit_rows(enc.encode([r.chunk_text]))[0])
+    for r in documents.question_embeddings(spark, sf001).collect():
+        assert r.text == r.text.strip() and r.text
+        assert np.array_equal(np.asarray(r.embedding, dtype=np.float32), vectors.unit_rows(enc.encode([r.text]))[0])

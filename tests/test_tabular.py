@@ -240,3 +240,62 @@ def test_jobs_fail_before_writing_without_data(spark, tmp_path, sf0001):
     with pytest.raises(RuntimeError):
         tabular.medallion_refresh(spark, root, database="empty_test2")
     assert not spark.catalog.tableExists("empty_test2.bronze")
+
+
+def _accepted_pandas(root):
+    import re
+
+    import pandas as pd
+
+    df = pd.read_parquet(f"{root}/measurements.parquet")
+    name = df["source_file"].str.rsplit("/", n=1).str[-1]
+    match = name.str.fullmatch(r"dataset([0-9]+)\.csv")
+    df = df[match.fillna(False)].copy()
+    df["t"] = [int(re.fullmatch(r"dataset([0-9]+)\.csv", n).group(1)) for n in name[match.fillna(False)]]
+    return df
+
+
+def _silver_pandas(root):
+    import datetime as _dt
+
+    df = _accepted_pandas(root)
+    cols = ["Age", "Height", "Weight", "TotalMoney", "Edu", "Sex", "Avgbpm", "Person_ID", "date", "Y"]
+    keep = df[cols].notna().all(axis=1) & df["Height"].between(10, 90)
+    df = df[keep]
+
+    def parts(text):
+        try:
+            if len(text) != 10:
+                return (None, None)
+            d = _dt.datetime.strptime(text, "%Y-%m-%d")
+            return (d.month, d.year)
+        except ValueError:
+            return (None, None)
+
+    out = []
+    for r in df.itertuples(index=False):
+        month, year = parts(r.date)
+        out.append((r.Age, r.Height, r.Weight, r.TotalMoney, r.Avgbpm, r.Person_ID, r.Y, r.t,
+                    int(r.Edu == "MSc"), int(r.Edu == "Ba"), int(r.Edu == "PhD"), month, year, int(r.Sex == "M"),
+                    r.landed_at, r.source_file))
+    return out
+
+
+def test_silver_records_match_pandas(spark, sf001):
+    got = tabular.silver_records(spark, sf001, database="silver_check").drop("_ingestion_ts")
+    expected = [r[:14] for r in _silver_pandas(sf001)]
+    assert bag(got.collect()) == bag(expected)
+
+
+def test_upsert_keeps_latest_row_per_person(spark, sf001):
+    rows = _silver_pandas(sf001)
+    best = {}
+    for r in rows:
+        key = (r[14].value if hasattr(r[14], "value") else r[14], r[15], r[6])
+        if r[5] not in best or key > best[r[5]][0]:
+            best[r[5]] = (key, r)
+    got = tabular.silver_upsert_by_person(spark, sf001, database="upsert_check").collect()
+    assert len(got) == len(best)
+    for g in got:
+        r = best[g.Person_ID][1]
+        assert (g.Weight, g.Y, g._t) == (r[2], r[6], r[7])
