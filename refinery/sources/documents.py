@@ -15,8 +15,10 @@ LISTING_COLUMNS = ("path", "modified_at", "length", "content")
 def read_document_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """List a folder (not recursively) with the files' bytes, via the binaryFile source.
 
-    Spark's file listing hides names starting with ``_`` or ``.``; a stored
-    listing (:func:`read_document_listing`) keeps them.
+    Spark's file listing hides names starting with ``_`` or ``.`` and the
+    ``binaryFile`` source skips empty files, so those never reach the page
+    layer or its quarantine; a stored listing (:func:`read_document_listing`)
+    keeps them. Names with spaces come through unencoded.
     """
     df = (
         spark.read.format("binaryFile")
