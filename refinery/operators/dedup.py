@@ -35,22 +35,39 @@ def exact_duplicate_chunks(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _shingle_hashes(words: F.Column, width: int) -> F.Column:
+    n = F.size(words)
+    return F.array_distinct(
+        F.transform(
+            F.sequence(F.lit(1), n - (width - 1)),
+            lambda i: F.xxhash64(F.array_join(F.slice(words, i, width), " ")),
+        )
+    )
+
+
 def file_shingles(pages: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Per file: the distinct hashes of its ``width``-word shingles, words taken across pages in order.
 
-    A file's words are gathered into one row; a file was already one row when
-    read, so this is bounded by the largest file. Files with fewer than
+    Works on page rows (for example a stored page table): the pages of a file are
+    gathered into one row, bounded by the largest file. Files with fewer than
     ``width`` words are left out.
     """
     per_page = pages.select("filename", F.struct("page_number", split_words(strip_ws(F.col("raw_text"))).alias("w")).alias("p"))
     files = per_page.groupBy("filename").agg(F.sort_array(F.collect_list("p")).alias("ps"))
     words = files.select("filename", F.flatten(F.transform("ps", lambda p: p["w"])).alias("words"))
-    n = F.size("words")
-    shingles = F.transform(
-        F.sequence(F.lit(1), n - (width - 1)),
-        lambda i: F.xxhash64(F.array_join(F.slice(F.col("words"), i, width), " ")),
-    )
-    return words.where(n >= width).select("filename", F.array_distinct(shingles).alias("shingles"))
+    return words.where(F.size("words") >= width).select("filename", _shingle_hashes(F.col("words"), width).alias("shingles"))
+
+
+def file_shingles_from_files(classified: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
+    """Per readable file, from its own row: the distinct hashes of its shingles, across pages in order.
+
+    Uses the same stripping and word splitting as the page and chunk layers;
+    blank pages contribute no words. No shuffle and no regrouping of pages.
+    """
+    readable = classified.where(F.col("status") == "readable")
+    kept = F.filter(F.transform(F.col("pages"), lambda p: strip_ws(p)), lambda p: F.length(p) > 0)
+    words = readable.select("filename", F.flatten(F.transform(kept, lambda p: split_words(p))).alias("words"))
+    return words.where(F.size("words") >= width).select("filename", _shingle_hashes(F.col("words"), width).alias("shingles"))
 
 
 def minhash_bands(shingles: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
@@ -66,14 +83,16 @@ def minhash_bands(shingles: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_
 
 
 def near_duplicate_documents(
-    pages: DataFrame,
+    shingles: DataFrame,
     threshold: float = THRESHOLD,
-    width: int = SHINGLE_WORDS,
     bands: int = BANDS,
     rows: int = ROWS_PER_BAND,
 ) -> DataFrame:
     """Pairs of files (file_a < file_b) whose exact shingle Jaccard similarity is at least ``threshold``.
 
+    ``shingles`` has one row per file: ``filename`` and ``shingles`` (see
+    :func:`file_shingles_from_files` and :func:`file_shingles`).
+
     Files with identical shingle sets are first collapsed to one representative
     (by a 256-bit digest of the sorted set), so a group of copies enters the
     banding join once. Candidates are representatives sharing a band bucket;
@@ -83,10 +102,10 @@ def near_duplicate_documents(
     similarity 1 and belongs in the result, so that part of the output is as
     large as the report itself.
     """
-    shared_root(pages.sparkSession)
+    shared_root(shingles.sparkSession)
     digest = F.sha2(F.array_join(F.transform(F.array_sort("shingles"), lambda x: x.cast("string")), ","), 256)
     # Shingle sets feed the signatures, the exact check and the expansion: compute them once.
-    sh = file_shingles(pages, width).withColumn("set_id", digest).checkpoint(eager=True)
+    sh = shingles.withColumn("set_id", digest).checkpoint(eager=True)
     members = sh.select("filename", "set_id")
     reps = sh.groupBy("set_id").agg(F.min("filename").alias("filename"), F.first("shingles").alias("shingles"))
     banded = minhash_bands(reps.select("filename", "shingles"), bands, rows)

@@ -141,7 +141,8 @@ def exact_duplicate_chunks(spark: SparkSession, root: str, folder: str = PAPER_F
 
 def near_duplicate_documents(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:
     """Pairs of files that are near copies by word 5-gram Jaccard similarity."""
-    return dedup.near_duplicate_documents(page_table(spark, root, folder))
+    files = _spread(classified_files(spark, root, folder), "path")
+    return dedup.near_duplicate_documents(dedup.file_shingles_from_files(files))
 
 
 # ── retrieval ───────────────────────────────────────────────────────────────

@@ -314,3 +314,14 @@ def test_embedding_values_are_the_encoder_output(spark, sf001):
     for r in documents.question_embeddings(spark, sf001).collect():
         assert r.text == r.text.strip() and r.text
         assert np.array_equal(np.asarray(r.embedding, dtype=np.float32), vectors.unit_rows(enc.encode([r.text]))[0])
+
+
+def test_shingles_from_file_rows_equal_shingles_from_pages(spark, sf001):
+    from refinery.operators import dedup
+
+    from_files = dedup.file_shingles_from_files(documents.classified_files(spark, sf001))
+    from_pages = dedup.file_shingles(documents.page_table(spark, sf001))
+    def norm(df):
+        return sorted((r.filename, tuple(sorted(r.shingles))) for r in df.collect())
+
+    assert norm(from_files) == norm(from_pages)
