@@ -180,6 +180,89 @@ __all__ = [
 ]
 
 
+def cut_file_pages(
+    classified: DataFrame,
+    ingestion_ts: str | None = None,
+    headings: tuple[str, ...] = BIBLIOGRAPHY_HEADINGS,
+) -> DataFrame:
+    """Page rows of readable files with the bibliography already located, from each file's own row.
+
+    Adds ``heading_page``/``heading_line`` (the file's last heading line, NULL when
+    none) and ``cut_text`` (the page text left after cutting; NULL or empty when
+    the page is dropped). The heading is found with array functions over the
+    file's pages, so no shuffle or window regroups the pages.
+    """
+    ts = ingestion_ts or run_timestamp()
+    readable = classified.where(F.col("status") == "readable")
+    located = readable.select(
+        "filename",
+        "total_pages",
+        F.transform(
+            F.col("pages"),
+            lambda p, i: F.struct(
+                (i + 1).alias("page_number"),
+                strip_ws(p).alias("raw_text"),
+            ),
+        ).alias("ps"),
+    )
+    marks = F.filter(
+        F.transform(
+            F.col("ps"),
+            lambda p: F.struct(
+                p["page_number"].alias("page_number"),
+                F.array_max(heading_line_numbers(p["raw_text"], headings)).alias("line"),
+            ),
+        ),
+        lambda m: m["line"].isNotNull(),
+    )
+    with_heading = located.select("filename", "total_pages", "ps", F.array_max(marks).alias("h"))
+    rows = with_heading.select(
+        "filename",
+        F.col("total_pages").cast("int").alias("total_pages"),
+        F.col("h.page_number").alias("heading_page"),
+        F.col("h.line").alias("heading_line"),
+        F.inline("ps"),
+    ).where(F.length("raw_text") > 0)
+    lines = F.split(F.col("raw_text"), "\n", -1)
+    before = rstrip_ws(F.array_join(F.slice(lines, 1, F.col("heading_line") - 1), "\n"))
+    cut = (
+        F.when(F.col("heading_page").isNull() | (F.col("page_number") < F.col("heading_page")), F.col("raw_text"))
+        .when(F.col("page_number") == F.col("heading_page"), before)
+    )
+    return rows.select(
+        "filename", F.col("page_number").cast("int").alias("page_number"), "total_pages", "raw_text",
+        F.length("raw_text").cast("int").alias("char_count"), F.lit(ts).alias("ingestion_ts"),
+        "heading_page", "heading_line", cut.alias("cut_text"),
+    )
+
+
+def strip_bibliography_files(classified: DataFrame, ingestion_ts: str | None = None,
+                             headings: tuple[str, ...] = BIBLIOGRAPHY_HEADINGS) -> DataFrame:
+    """Pages with each file's bibliography removed, computed from the file rows (no regrouping)."""
+    cut = cut_file_pages(classified, ingestion_ts, headings)
+    return cut.where(F.length("cut_text") > 0).select(
+        "filename", "page_number", "total_pages", F.col("cut_text").alias("raw_text"),
+        F.length("cut_text").cast("int").alias("char_count"), "ingestion_ts",
+    )
+
+
+def bibliography_report_files(classified: DataFrame, headings: tuple[str, ...] = BIBLIOGRAPHY_HEADINGS) -> DataFrame:
+    """Per file with a heading: where the bibliography starts, pages dropped, characters removed.
+
+    Grouped by file after a map-side partial aggregation, so a file's pages never
+    travel together.
+    """
+    cut = cut_file_pages(classified, "", headings).where(F.col("heading_page").isNotNull())
+    kept = F.coalesce(F.length("cut_text") > 0, F.lit(False))
+    return cut.groupBy("filename", "heading_page", "heading_line").agg(
+        F.count_if(~kept).alias("pages_dropped"),
+        (F.sum("char_count") - F.sum(F.when(kept, F.length("cut_text")).otherwise(0))).alias("chars_removed"),
+    ).select(
+        "filename", F.col("heading_page").cast("int"), F.col("heading_line").cast("int"),
+        F.col("pages_dropped").cast("int"), F.col("chars_removed").cast("long"),
+    )
+
+
 # ── pluggable extractors for binary document formats ───────────────────────
 
 CLASSIFIED_DDL = (

@@ -121,12 +121,14 @@ def document_refresh(
 
 def strip_bibliography(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:
     """Pages with each file's bibliography removed (from its last heading line on)."""
-    return pages.strip_bibliography(page_table(spark, root, folder))
+    files = _spread(classified_files(spark, root, folder), "path")
+    return pages.strip_bibliography_files(files)
 
 
 def bibliography_report(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:
     """Per file with a bibliography heading: where it starts, pages dropped, characters removed."""
-    return pages.bibliography_report(page_table(spark, root, folder))
+    files = _spread(classified_files(spark, root, folder), "path")
+    return pages.bibliography_report_files(files)
 
 
 def document_corpus_report(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:

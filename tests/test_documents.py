@@ -325,3 +325,10 @@ def test_shingles_from_file_rows_equal_shingles_from_pages(spark, sf001):
         return sorted((r.filename, tuple(sorted(r.shingles))) for r in df.collect())
 
     assert norm(from_files) == norm(from_pages)
+
+
+def test_bibliography_from_file_rows_equals_page_rows(spark, sf001):
+    classified = documents.classified_files(spark, sf001)
+    page_rows = pages.page_rows(classified, "ts")
+    assert bag(pages.strip_bibliography_files(classified, "ts").collect()) == bag(pages.strip_bibliography(page_rows).collect())
+    assert bag(pages.bibliography_report_files(classified).collect()) == bag(pages.bibliography_report(page_rows).collect())
