@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from refinery.operators import chunks as chunking
 from refinery.operators import pages
-from refinery.streaming.sinks import read_batches, run_stream, write_batch
+from refinery.streaming.sinks import read_batches, register_table, run_stream, write_batch
 
 LISTING_DDL = "path string, modified_at timestamp, length long, content binary"
 PAGES_DDL = ("filename string, page_number int, total_pages int, raw_text string, char_count int, "
@@ -36,8 +36,13 @@ def ingest_pages(
     out: str,
     checkpoint: str,
     available_now: bool = True,
+    database: str | None = None,
 ) -> StreamingQuery:
-    """Write pages, chunks and quarantined files of each batch under ``out``/{pages,chunks,quarantine}."""
+    """Write pages, chunks and quarantined files of each batch under ``out``/{pages,chunks,quarantine}.
+
+    With ``database``, the three folders are also the tables ``pages_stream``,
+    ``chunks_stream`` and ``quarantine_stream`` of that database.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ts = _dt.datetime.now(_dt.timezone.utc).isoformat()
@@ -50,6 +55,9 @@ def ingest_pages(
             page_rows.unpersist()
         finally:
             classified.unpersist()
+        if database:
+            for part in ("pages", "chunks", "quarantine"):
+                register_table(batch.sparkSession, f"{database}.{part}_stream", f"{out}/{part}")
 
     return run_stream(stream, process, checkpoint, available_now)
 

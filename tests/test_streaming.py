@@ -49,7 +49,7 @@ def test_bronze_stream_restart_and_replay(spark, tmp_path):
     land_stream.ingest_bronze(land_stream.landing_log_stream(spark, log, 1), out, ckpt).awaitTermination()
     for i, (name, _) in enumerate(FILES[3:], start=3):
         _deliver(rows.where(F.col("source_file") == name), log, 1_700_000_000 + i)
-    land_stream.ingest_bronze(land_stream.landing_log_stream(spark, log, 1), out, ckpt).awaitTermination()
+    land_stream.ingest_bronze(land_stream.landing_log_stream(spark, log, 1), out, ckpt, table="stream_test.bronze").awaitTermination()
     expected = layers.accepted_rows(rows, keep=("source_file", "landed_at"))
     want = bag(expected.select(*DATA_COLUMNS, F.col("t").alias("_t"), "source_file", "landed_at").collect())
     got = land_stream.read_bronze(spark, out).drop("_ingestion_ts")
@@ -60,8 +60,10 @@ def test_bronze_stream_restart_and_replay(spark, tmp_path):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    land_stream.ingest_bronze(land_stream.landing_log_stream(spark, log, 1), out, ckpt).awaitTermination()
+    land_stream.ingest_bronze(land_stream.landing_log_stream(spark, log, 1), out, ckpt, table="stream_test.bronze").awaitTermination()
     assert bag(land_stream.read_bronze(spark, out).drop("_ingestion_ts").collect()) == want
+    table = spark.table("stream_test.bronze").select(*land_stream.BRONZE_STREAM_COLUMNS).drop("_ingestion_ts")
+    assert bag(table.collect()) == want
 
 
 def test_arrival_counts_and_stats_stream(spark, tmp_path):
