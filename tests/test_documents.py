@@ -332,3 +332,12 @@ def test_bibliography_from_file_rows_equals_page_rows(spark, sf001):
     page_rows = pages.page_rows(classified, "ts")
     assert bag(pages.strip_bibliography_files(classified, "ts").collect()) == bag(pages.strip_bibliography(page_rows).collect())
     assert bag(pages.bibliography_report_files(classified).collect()) == bag(pages.bibliography_report(page_rows).collect())
+
+
+@pytest.mark.parametrize("job", ["unreadable_file_report", "document_corpus_report"])
+def test_document_reports_match_result_sql(spark, sf001, job):
+    from refinery.plans.sql import result_sql
+    from tests.conftest import duck
+
+    got = bag(getattr(documents, job)(spark, sf001).collect())
+    assert got == bag(duck(sf001).sql(result_sql(job)).fetchall())
