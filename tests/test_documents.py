@@ -334,7 +334,9 @@ def test_bibliography_from_file_rows_equals_page_rows(spark, sf001):
     assert bag(pages.bibliography_report_files(classified).collect()) == bag(pages.bibliography_report(page_rows).collect())
 
 
-@pytest.mark.parametrize("job", ["unreadable_file_report", "document_corpus_report", "exact_duplicate_chunks"])
+@pytest.mark.parametrize(
+    "job", ["unreadable_file_report", "document_corpus_report", "exact_duplicate_chunks", "bibliography_report"]
+)
 def test_document_reports_match_result_sql(spark, sf001, job):
     from refinery.plans.sql import result_sql
     from tests.conftest import duck
