@@ -335,7 +335,11 @@ def test_bibliography_from_file_rows_equals_page_rows(spark, sf001):
 
 
 @pytest.mark.parametrize(
-    "job", ["unreadable_file_report", "document_corpus_report", "exact_duplicate_chunks", "bibliography_report"]
+    "job",
+    [
+        "unreadable_file_report", "document_corpus_report", "exact_duplicate_chunks", "bibliography_report",
+        "question_embeddings", "retrieve_top_k", "answer_context",
+    ],
 )
 def test_document_reports_match_result_sql(spark, sf001, job):
     from refinery.plans.sql import result_sql
