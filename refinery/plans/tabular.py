@@ -15,7 +15,13 @@ from refinery.functions.text import is_blank
 from refinery.operators import faults, joins, layers, merge, regression
 from refinery.session import shared_root, table_location
 from refinery.sources import catalog
-from refinery.sources.landing import DATA_COLUMNS, read_dataset_csv, read_landing_table, write_dataset_csv
+from refinery.sources.landing import (
+    DATA_COLUMNS,
+    read_dataset_csv,
+    read_landing_csv,
+    read_landing_table,
+    write_dataset_csv,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +44,25 @@ TRUE_COEFFICIENTS = {
 HEIGHT_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def landing(spark: SparkSession, root: str, with_row_key: bool = False) -> DataFrame:
-    return read_landing_table(spark, f"{root}/measurements.parquet", with_row_key=with_row_key)
+    """Landing rows under ``root``: the stored ``measurements`` table, or else the delivered CSV files.
+
+    Without a stored table, ``root`` is taken as the landing folder and every
+    ``<root>/<delivery folder>/dataset*.csv`` is read with its header. Row keys
+    (for seeded fault injection) need the stored table, where rows have positions.
+    """
+    table = f"{root}/measurements.parquet"
+    if _exists(spark, table):
+        return read_landing_table(spark, table, with_row_key=with_row_key)
+    if with_row_key:
+        raise ValueError(f"row keys need a stored landing table: {table}")
+    return read_landing_csv(spark, f"{root.rstrip('/')}/*")
 
 
 def _accepted(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -77,3 +77,18 @@ def test_document_folder_listing(spark, tmp_path):
     assert "c.pdf" not in rows
     picked = pages.select_folder_files(listing, str(folder)).collect()
     assert [r.filename for r in picked] == ["a.pdf"]
+
+
+def test_jobs_read_a_landing_folder_of_deliveries(spark, tmp_path):
+    from refinery.plans import tabular
+
+    # Made-up deliveries for the test.
+    landing = tmp_path / "landing"
+    rows = "\n".join(f"{20 + i},{40 + i},70,{100 * i},MSc,{'M' if i % 2 else 'F'},60,p{i},2023-01-0{1 + i % 9},{1.5 * i}"
+                     for i in range(30))
+    _write(str(landing / "drop_00001"), "dataset1.csv", HEADER + "\n" + rows + "\n")
+    _write(str(landing / "drop_00002"), "Dataset1.csv", HEADER + "\n" + rows + "\n")
+    stats = tabular.stats_rows(tabular._accepted(spark, str(landing))).collect()
+    assert [(r.t, r.n_bronze, r.n_silver) for r in stats] == [(1, 30, 30)]
+    inventory = tabular.landing_file_inventory(spark, str(landing)).collect()
+    assert sorted(r.file_name for r in inventory) == ["dataset1.csv"]
