@@ -17,7 +17,8 @@ from refinery.functions.text import strip_ws
 from refinery.operators import chunks as chunking
 from refinery.operators import dedup, pages, search, vectors
 from refinery.sources import catalog
-from refinery.sources.documents import read_document_listing, read_questions
+from refinery.session import path_exists
+from refinery.sources.documents import read_document_folder, read_document_listing, read_questions
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,13 @@ def _spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def classified_files(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:
-    listing = read_document_listing(spark, f"{root}/doc_files.parquet")
+    """Selected paper files with their decoding status and form-feed pages.
+
+    Files come from the stored listing ``<root>/doc_files.parquet``, or, when
+    there is none, from ``folder`` itself through the binaryFile source.
+    """
+    table = f"{root}/doc_files.parquet"
+    listing = read_document_listing(spark, table) if path_exists(spark, table) else read_document_folder(spark, folder)
     return pages.classify_files(pages.select_folder_files(listing, folder))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.text import is_blank
 from refinery.operators import faults, joins, layers, merge, regression
-from refinery.session import shared_root, table_location
+from refinery.session import path_exists, shared_root, table_location
 from refinery.sources import catalog
 from refinery.sources.landing import (
     DATA_COLUMNS,
@@ -44,12 +44,6 @@ TRUE_COEFFICIENTS = {
 HEIGHT_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def landing(spark: SparkSession, root: str, with_row_key: bool = False) -> DataFrame:
     """Landing rows under ``root``: the stored ``measurements`` table, or else the delivered CSV files.
 
@@ -58,7 +52,7 @@ def landing(spark: SparkSession, root: str, with_row_key: bool = False) -> DataF
     (for seeded fault injection) need the stored table, where rows have positions.
     """
     table = f"{root}/measurements.parquet"
-    if _exists(spark, table):
+    if path_exists(spark, table):
         return read_landing_table(spark, table, with_row_key=with_row_key)
     if with_row_key:
         raise ValueError(f"row keys need a stored landing table: {table}")

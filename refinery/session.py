@@ -51,3 +51,9 @@ def table_location(spark: SparkSession, name: str) -> str:
     database, _, table = name.rpartition(".")
     database = database or "default"
     return f"{warehouse_root(spark)}/{database}.db/{table}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store), checked from the driver."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -92,3 +92,17 @@ def test_jobs_read_a_landing_folder_of_deliveries(spark, tmp_path):
     assert [(r.t, r.n_bronze, r.n_silver) for r in stats] == [(1, 30, 30)]
     inventory = tabular.landing_file_inventory(spark, str(landing)).collect()
     assert sorted(r.file_name for r in inventory) == ["dataset1.csv"]
+
+
+def test_document_jobs_read_the_paper_folder(spark, tmp_path):
+    from refinery.plans import documents
+
+    # Made-up files for the test.
+    folder = tmp_path / "papers"
+    folder.mkdir()
+    (folder / "a.pdf").write_bytes(" ".join(f"w{i}" for i in range(200)).encode() + b"\f\fREFERENCES\n1. x")
+    (folder / "b.txt").write_bytes(b"not selected")
+    chunks = documents.silver_chunks(spark, str(tmp_path / "no-tables"), database="folder_test", folder=str(folder))
+    assert sorted(r.chunk_id for r in chunks.collect()) == ["a.pdf_1_0", "a.pdf_1_1", "a.pdf_3_0"]
+    report = documents.bibliography_report(spark, str(tmp_path / "no-tables"), folder=str(folder)).collect()
+    assert [(r.filename, r.heading_page, r.heading_line, r.pages_dropped) for r in report] == [("a.pdf", 3, 1, 1)]
