@@ -169,36 +169,45 @@ def question_embeddings(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER)
     return vectors.embed(asked_questions(spark, root), encoder, col="text")
 
 
-def _chunk_vectors(spark: SparkSession, root: str, folder: str, encoder) -> DataFrame:
-    """Chunk embeddings, materialised once in the shared checkpoint folder for the search passes."""
+def _chunk_vectors(spark: SparkSession, root: str, folder: str, encoder, corpus_table: str | None = None) -> DataFrame:
+    """Chunk embeddings: a stored gold table when named, else computed once into the shared checkpoint folder."""
     from refinery.session import shared_root
 
+    if corpus_table:
+        return spark.table(corpus_table)
     shared_root(spark)
     chunk_rows = _spread(chunking.silver_chunks(page_table(spark, root, folder)), "chunk_id")
     return vectors.embed(chunk_rows, encoder).checkpoint(eager=True)
 
 
 def retrieve_top_k(
-    spark: SparkSession, root: str, folder: str = PAPER_FOLDER, encoder=DEFAULT_ENCODER, k: int = TOP_K
+    spark: SparkSession, root: str, folder: str = PAPER_FOLDER, encoder=DEFAULT_ENCODER, k: int = TOP_K,
+    corpus_table: str | None = None,
 ) -> DataFrame:
-    """Exact search: per question, the k chunks with the highest dot product, ties by chunk_id."""
-    corpus = _chunk_vectors(spark, root, folder, encoder)
+    """Exact search: per question, the k chunks with the highest dot product, ties by chunk_id.
+
+    ``corpus_table`` names a stored gold_embeddings table to search instead of
+    embedding the chunks again; it must come from the same encoder.
+    """
+    corpus = _chunk_vectors(spark, root, folder, encoder, corpus_table)
     return search.top_k_exact(question_embeddings(spark, root, encoder), corpus, k)
 
 
 def ann_retrieve_top_k(
-    spark: SparkSession, root: str, folder: str = PAPER_FOLDER, encoder=DEFAULT_ENCODER, k: int = TOP_K
+    spark: SparkSession, root: str, folder: str = PAPER_FOLDER, encoder=DEFAULT_ENCODER, k: int = TOP_K,
+    corpus_table: str | None = None,
 ) -> DataFrame:
     """Approximate search: candidates by sign-code Hamming distance, re-ranked by the exact score."""
-    corpus = _chunk_vectors(spark, root, folder, encoder)
+    corpus = _chunk_vectors(spark, root, folder, encoder, corpus_table)
     return search.top_k_binary(question_embeddings(spark, root, encoder), corpus, k)
 
 
 def answer_context(
-    spark: SparkSession, root: str, folder: str = PAPER_FOLDER, encoder=DEFAULT_ENCODER, k: int = TOP_K
+    spark: SparkSession, root: str, folder: str = PAPER_FOLDER, encoder=DEFAULT_ENCODER, k: int = TOP_K,
+    corpus_table: str | None = None,
 ) -> DataFrame:
     """Per answered question: the retrieved chunk ids and texts, in rank order, as one context."""
-    corpus = _chunk_vectors(spark, root, folder, encoder)
+    corpus = _chunk_vectors(spark, root, folder, encoder, corpus_table)
     hits = search.top_k_exact(question_embeddings(spark, root, encoder), corpus, k)
     texts = corpus.select("chunk_id", "chunk_text", "word_count")
     joined = hits.join(texts, "chunk_id").join(asked_questions(spark, root).select("question_id", "text"), "question_id")

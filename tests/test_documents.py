@@ -263,6 +263,8 @@ def test_retrieval_jobs(spark, sf001):
     corpus = [(r.chunk_id, r.embedding) for r in documents.gold_embeddings(spark, sf001, database="ret_test").collect()]
     expected = _brute_top_k(sorted(q.items()), corpus, 5)
     assert bag(documents.retrieve_top_k(spark, sf001).collect(), 9) == bag(expected, 9)
+    stored = documents.retrieve_top_k(spark, sf001, corpus_table="ret_test.gold_embeddings")
+    assert bag(stored.collect(), 9) == bag(expected, 9)
     approx = documents.ann_retrieve_top_k(spark, sf001).collect()
     kth = {}
     for qid, rank, _, s in expected:
