@@ -52,7 +52,8 @@ def file_shingles(pages: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     gathered into one row, bounded by the largest file. Files with fewer than
     ``width`` words are left out.
     """
-    per_page = pages.select("filename", F.struct("page_number", split_words(strip_ws(F.col("raw_text"))).alias("w")).alias("p"))
+    words_of_page = split_words(strip_ws(F.col("raw_text"))).alias("w")
+    per_page = pages.select("filename", F.struct("page_number", words_of_page).alias("p"))
     files = per_page.groupBy("filename").agg(F.sort_array(F.collect_list("p")).alias("ps"))
     words = files.select("filename", F.flatten(F.transform("ps", lambda p: p["w"])).alias("words"))
     return words.where(F.size("words") >= width).select("filename", _shingle_hashes(F.col("words"), width).alias("shingles"))

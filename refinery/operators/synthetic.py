@@ -40,6 +40,12 @@ def _whole(u: Column, lo: int, hi: int) -> Column:
     return (F.lit(lo) + F.floor(u * (hi - lo + 1))).cast("double")
 
 
+def _choice(options: tuple[str, ...], u: Column) -> Column:
+    """One of ``options``, uniformly, for a uniform draw ``u``."""
+    index = (F.floor(u * len(options)) + 1).cast("int")
+    return F.element_at(F.array(*[F.lit(x) for x in options]), index)
+
+
 def _uuid(seed: int, key: Column) -> Column:
     h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("uuid"), key.cast("string")))
     return F.concat_ws(
@@ -58,9 +64,10 @@ def synthetic_features(spark: SparkSession, datasets: int = 20, rows: tuple[int,
         F.col("_i") < F.lit(lo) + F.floor(uniform(seed, "size", F.col("t")) * (hi - lo + 1))
     )
     k = F.col("_key")
-    edu = F.element_at(F.array(*[F.lit(x) for x in EDU_CHOICES]), (F.floor(uniform(seed, "edu", k) * 3) + 1).cast("int"))
-    sex = F.element_at(F.array(*[F.lit(x) for x in SEX_CHOICES]), (F.floor(uniform(seed, "sex", k) * 2) + 1).cast("int"))
-    day = F.date_add(F.lit(ORIGIN).cast("date"), ((F.col("t") - 1) * SPAN_DAYS + F.floor(uniform(seed, "date", k) * SPAN_DAYS)).cast("int"))
+    edu = _choice(EDU_CHOICES, uniform(seed, "edu", k))
+    sex = _choice(SEX_CHOICES, uniform(seed, "sex", k))
+    offset = (F.col("t") - 1) * SPAN_DAYS + F.floor(uniform(seed, "date", k) * SPAN_DAYS)
+    day = F.date_add(F.lit(ORIGIN).cast("date"), offset.cast("int"))
     return base.select(
         _whole(uniform(seed, "age", k), 18, 69).alias("Age"),
         _whole(uniform(seed, "height", k), 50, 209).alias("Height"),
