@@ -83,6 +83,12 @@ def _write_embeddings(df: DataFrame, database: str) -> DataFrame:
     )
 
 
+def _dimension(encoder, stored: DataFrame) -> int | None:
+    """The encoder's declared dimension, or else the stored vectors' (one small aggregate)."""
+    dim = getattr(encoder, "dim", None)
+    return int(dim) if dim is not None else vectors.embedding_dimension(stored)
+
+
 def bronze_pages(spark: SparkSession, root: str, database: str = DATABASE, folder: str = PAPER_FOLDER) -> DataFrame:
     """Write bronze_pages (and the file quarantine); return the page rows."""
     classified = classified_files(spark, root, folder)
@@ -107,7 +113,7 @@ def gold_embeddings(
     """Write gold_embeddings: every chunk with its unit-length embedding, encoded on the executors."""
     chunk_rows = _spread(chunking.silver_chunks(page_table(spark, root, folder)), "chunk_id")
     stored = _write_embeddings(vectors.embed(chunk_rows, encoder), database)
-    log.info("embedding dimension %s (%s)", vectors.embedding_dimension(stored), encoder.name)
+    log.info("embedding dimension %s (%s)", _dimension(encoder, stored), encoder.name)
     return stored
 
 
@@ -122,7 +128,7 @@ def document_refresh(
     bronze = bronze_pages(spark, root, database, folder)
     silver = _write_chunks(chunking.silver_chunks(bronze), database)
     gold = _write_embeddings(vectors.embed(_spread(silver, "chunk_id"), encoder), database)
-    log.info("embedding dimension %s (%s)", vectors.embedding_dimension(gold), encoder.name)
+    log.info("embedding dimension %s (%s)", _dimension(encoder, gold), encoder.name)
     return gold
 
 
