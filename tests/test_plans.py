@@ -48,3 +48,10 @@ def test_pair_moments_stay_in_whole_stage_codegen(spark, sf001):
 def test_chunking_has_no_python_stage(spark, sf001):
     plan = _plan(chunking.silver_chunks(documents.page_table(spark, sf001)))
     assert "Python" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_narrow_reports_read_only_their_columns(spark, sf001):
+    plan = _formatted(tabular.landing_file_inventory(spark, sf001))
+    assert "ReadSchema: struct<source_file:string,landed_at:timestamp>" in plan
+    plan = _formatted(tabular.date_span_check(spark, sf001))
+    assert "ReadSchema: struct<source_file:string,date:string>" in plan
