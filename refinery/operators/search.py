@@ -172,15 +172,15 @@ def top_k_binary(
     planes = np.random.default_rng(seed).standard_normal((bits, dim))
     # The query codes are bounded by the check above; they travel to every task.
     local = q.toPandas()
-    shared = spark.sparkContext.broadcast((local["qid"].to_numpy(), _sign_codes(_matrix(local["v"]), planes)))
+    shared = spark.sparkContext.broadcast((local["qid"].to_numpy(), _sign_codes(_matrix(local["v"]), planes), planes))
 
     def code_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_ids, q_codes = shared.value
+        q_ids, q_codes, hyperplanes = shared.value
         pool: list[tuple] = []
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            codes = _sign_codes(_matrix(pdf["v"]), planes)
+            codes = _sign_codes(_matrix(pdf["v"]), hyperplanes)
             items = pdf["item"].to_numpy()
             for j, qid in enumerate(q_ids):
                 dist = np.unpackbits(codes ^ q_codes[j], axis=1).sum(axis=1)
