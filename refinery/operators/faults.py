@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,25 +62,30 @@ def plant_outliers(
         .withColumn("_m", F.greatest(F.lit(1), F.floor(F.col("_n") / one_in)).cast("long"))
         .withColumn("_tau", F.least(F.lit(1.0), (F.col("_m") + 6 * F.sqrt("_m") + 10) / F.col("_n")))
     )
-    sizes, _ = materialize_small(sizes)
-
-    def counted(limits: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cand = join_per_group(drawn, limits, by).where(F.col("_u") <= F.col("_tau")).withColumn(
-            "_b", F.least(F.lit(buckets - 1), F.floor(F.col("_u") / F.col("_tau") * buckets)).cast("int")
+    sizes, n_sizes = materialize_small(sizes)
+
+    def counted(limits: DataFrame, n_limits: int) -> tuple[DataFrame, DataFrame]:
+        # Candidates are about 1/one_in of the rows and are read three times: keep them for this job.
+        cand = (
+            join_per_group(drawn, limits, by, rows=n_limits)
+            .where(F.col("_u") <= F.col("_tau"))
+            .withColumn("_b", F.least(F.lit(buckets - 1), F.floor(F.col("_u") / F.col("_tau") * buckets)).cast("int"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         per_bucket = cand.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_c"))
         return cand, per_bucket
 
-    cand, per_bucket = counted(sizes)
+    cand, per_bucket = counted(sizes, n_sizes)
     totals = per_bucket.groupBy(by).agg(F.sum("_c").alias("_have"))
     short = sizes.join(totals, by, "left").where(F.coalesce("_have", F.lit(0)) < F.col("_m")).select(by)
     if short.limit(1).count() > 0:
         # Rare: too few draws under the threshold; rank those groups over all their rows.
         flagged = sizes.join(short.withColumn("_short", F.lit(True)), by, "left")
-        sizes, _ = materialize_small(
+        sizes, n_sizes = materialize_small(
             flagged.withColumn("_tau", F.when(F.col("_short"), F.lit(1.0)).otherwise(F.col("_tau"))).drop("_short")
         )
-        cand, per_bucket = counted(sizes)
+        cand.unpersist()
+        cand, per_bucket = counted(sizes, n_sizes)
     before = F.sum("_c").over(
         Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -89,8 +95,8 @@ def plant_outliers(
         .where((F.col("_before") < F.col("_m")) & (F.col("_before") + F.col("_c") >= F.col("_m")))
         .select(by, "_b", (F.col("_m") - F.col("_before")).alias("_need"))
     )
-    located, _ = materialize_small(located)
-    in_cut_bucket = join_per_group(cand.select(by, "_b", "_u", key), located, [by, "_b"])
+    located, n_located = materialize_small(located)
+    in_cut_bucket = join_per_group(cand.select(by, "_b", "_u", key), located, [by, "_b"], rows=n_located)
     rank = F.row_number().over(Window.partitionBy(by, "_b").orderBy("_u", key))
     cut = (
         in_cut_bucket.withColumn("_r", rank)
@@ -99,7 +105,9 @@ def plant_outliers(
     )
     chosen = F.struct(F.col("_u"), F.col(key)) <= F.struct(F.col("_cu"), F.col("_ck"))
     value = _outlier_value(uniform(seed, "outlier:value", F.col(key)))
-    out = join_per_group(drawn, cut, by, "left").withColumn(
+    cut, n_cut = materialize_small(cut)
+    cand.unpersist()
+    out = join_per_group(drawn, cut, by, "left", rows=n_cut).withColumn(
         col, F.when(F.col("_cu").isNotNull() & chosen, value).otherwise(F.col(col))
     )
     return out.drop("_u", "_cu", "_ck")

@@ -19,13 +19,14 @@ def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def join_per_group(big: DataFrame, per_group: DataFrame, on: str | list[str], how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """Join rows to a per-group table: broadcast when its counted size is at most ``max_rows``.
 
     Broadcasting leaves the big side where it is, so a group holding a large
     share of the rows costs nothing extra; beyond the limit Spark's shuffle
-    join (with adaptive skew splitting) takes over.
+    join (with adaptive skew splitting) takes over. Pass ``rows`` when
+    ``per_group`` is already materialised and counted.
     """
-    small, n = materialize_small(per_group)
+    small, n = (per_group, rows) if rows is not None else materialize_small(per_group)
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
