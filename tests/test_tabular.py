@@ -299,3 +299,24 @@ def test_upsert_keeps_latest_row_per_person(spark, sf001):
     for g in got:
         r = best[g.Person_ID][1]
         assert (g.Weight, g.Y, g._t) == (r[2], r[6], r[7])
+
+
+ODD_CHECKS = [
+    ("stats_summary", "stats_summary"),
+    ("null_profile", "null_profile"),
+    ("category_value_counts", "category_value_counts"),
+    ("repeated_person_report", "repeated_person_report"),
+    ("silver_rejects", "silver_rejects"),
+    ("monthly_record_counts", "monthly_record_counts"),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CHECKS)
+def test_odd_tables_match_result_sql(spark, data_dir, job, sql):
+    import os
+
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    got = bag(getattr(tabular, job)(spark, odd).collect())
+    assert got == bag(duck(odd).sql(result_sql(sql)).fetchall())
