@@ -349,3 +349,17 @@ def test_document_reports_match_result_sql(spark, sf001, job):
 
     got = bag(getattr(documents, job)(spark, sf001).collect())
     assert got == bag(duck(sf001).sql(result_sql(job)).fetchall())
+
+
+@pytest.mark.parametrize("job", ["document_corpus_report", "bibliography_report", "exact_duplicate_chunks", "retrieve_top_k"])
+def test_odd_tables_match_result_sql(spark, data_dir, job):
+    import os
+
+    from refinery.plans.sql import result_sql
+    from tests.conftest import duck
+
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    got = bag(getattr(documents, job)(spark, odd).collect())
+    assert got == bag(duck(odd).sql(result_sql(job)).fetchall())
