@@ -107,7 +107,7 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        outer = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+        outer = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         lower = outer.groupBy("a").agg(F.min("b").alias("m"))
         inner = outer.join(lower, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         links = stored(inner.unionByName(lower.select("a", F.col("m").alias("b"))).distinct())

@@ -24,7 +24,7 @@ class TextEncoder:
     other kinds of vocabulary, are encoded whole.
     """
 
-    def __init__(self, folder: str | None = None, file: str = VOCABULARY, remembered: int = 400_000):
+    def __init__(self, folder: str | None = None, file: str = VOCABULARY, remembered: int = 150_000):
         self._tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
         self._tokenizer.encode_special_tokens = True
         split = self._tokenizer.pre_tokenizer
