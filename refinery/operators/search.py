@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from refinery.operators.vectors import dot
 BROADCAST_LIMIT_BYTES = 64 << 20
 ITEMS_PER_BLOCK = 50_000
 QUERIES_PER_BLOCK = 4_096
+NEAR_TIE = 1e-9
+BROADCAST_CANDIDATES = 500_000
 
 _HIT_SCHEMA = StructType(
     [StructField("qid", LongType()), StructField("item", StringType()), StructField("score", DoubleType())]
@@ -44,11 +47,13 @@ def _best(q_ids: np.ndarray, q_mat: np.ndarray, items: np.ndarray, mat: np.ndarr
         s = scores[:, j]
         if kk < len(items):
             cut = np.partition(s, len(s) - kk)[len(s) - kk]
-            cand = np.nonzero(s >= cut)[0]
+            cand = np.nonzero(s >= cut - NEAR_TIE)[0]
         else:
             cand = np.arange(len(items))
-        order = np.lexsort((items[cand], -s[cand]))[:kk]
-        out.extend((int(qid), str(items[cand[i]]), float(s[cand[i]])) for i in order)
+        # A matrix product may differ in the last bit between equal vectors; a row's own sum does not.
+        final = (mat[cand] * q_mat[j]).sum(axis=1)
+        order = np.lexsort((items[cand], -final))[:kk]
+        out.extend((int(qid), str(items[cand[i]]), float(final[i])) for i in order)
     return out
 
 
@@ -147,17 +152,16 @@ def top_k_binary(
     item_col: str = "chunk_id",
     vec: str = "embedding",
     bits: int = 512,
-    candidates_per_partition: int | None = None,
+    candidates: int | None = None,
     seed: int = 42,
-    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """Approximate top-k: rank by Hamming distance of random-hyperplane sign codes, then re-rank exactly.
 
-    Stage one ranks items by ``bits``-bit codes (512 bits are 64 bytes, against
-    1,536 bytes for a 384-dimensional float vector) and keeps, per query and
-    partition, the ``20·k`` items with the nearest codes. Stage two joins only those candidates back to their
-    vectors and ranks them by the exact dot product, so every reported score is
-    exact and only the candidate set is approximate.
+    Per query, the ``candidates`` (default ``20 * k``) items of the whole corpus with
+    the nearest codes are found, ties by item id, so the result does not depend on
+    partitions or batches. Only they are joined back to their vectors and ranked by
+    the exact dot product. Queries are taken in blocks of about ``queries_per_block``.
     """
     spark = queries.sparkSession
     q = queries.select(F.col(query_col).cast("long").alias("qid"), F.col(vec).alias("v"))
@@ -166,31 +170,45 @@ def top_k_binary(
     n_q, dim = int(stats["n"]), int(stats["d"] or 0)
     if n_q == 0 or dim == 0:
         return _rank(spark.createDataFrame([], _HIT_SCHEMA), k, query_col, item_col)
-    if n_q * (bits // 8 + dim * 8) > broadcast_limit_bytes:
-        return top_k_exact(queries, corpus, k, query_col, item_col, vec, broadcast_limit_bytes)
-    keep = candidates_per_partition or 20 * k
+    keep = candidates or 20 * k
     planes = np.random.default_rng(seed).standard_normal((bits, dim))
-    # The query codes are bounded by the check above; they travel to every task.
-    local = q.toPandas()
-    shared = spark.sparkContext.broadcast((local["qid"].to_numpy(), _sign_codes(_matrix(local["v"]), planes), planes))
-
-    def code_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_ids, q_codes, hyperplanes = shared.value
-        pool: list[tuple] = []
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            codes = _sign_codes(_matrix(pdf["v"]), hyperplanes)
-            items = pdf["item"].to_numpy()
-            for j, qid in enumerate(q_ids):
-                dist = np.unpackbits(codes ^ q_codes[j], axis=1).sum(axis=1)
-                take = np.lexsort((items, dist))[:keep]
-                pool.extend((int(qid), str(items[i]), float(-dist[i])) for i in take)
-            pool = _reduce(pool, keep)
-        yield pd.DataFrame(_reduce(pool, keep), columns=["qid", "item", "score"])
-
-    cand = c.mapInPandas(code_partition, _HIT_SCHEMA).select("qid", "item")
-    scored = cand.join(c, "item").join(q.withColumnRenamed("v", "qv"), "qid").select(
+    blocks = math.ceil(n_q / queries_per_block)
+    found = []
+    for block in range(blocks):
+        local = q.where(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == block).toPandas()
+        if len(local):
+            shared = spark.sparkContext.broadcast((local["qid"].to_numpy(), _sign_codes(_matrix(local["v"]), planes), planes))
+            found.append(c.mapInPandas(_nearest_codes(shared, keep), "qid long, item string, distance long"))
+    near = Window.partitionBy("qid").orderBy("distance", "item")
+    cand = reduce(DataFrame.unionByName, found).withColumn("n", F.row_number().over(near)).where(F.col("n") <= keep)
+    cand = cand.select("qid", "item")
+    if n_q * keep <= BROADCAST_CANDIDATES:
+        cand = F.broadcast(cand)
+    scored = c.join(cand, "item").join(q.withColumnRenamed("v", "qv"), "qid").select(
         "qid", "item", dot(F.col("qv"), F.col("v")).alias("score")
     )
     return _rank(scored, k, query_col, item_col)
+
+
+def _nearest_codes(shared, keep: int):
+    """Per partition and query, the ``keep`` items with the nearest codes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        q_ids, q_codes, planes = shared.value
+        items, codes = [], []
+        for pdf in batches:
+            if len(pdf):
+                items.append(pdf["item"].to_numpy())
+                codes.append(_sign_codes(_matrix(pdf["v"]), planes))
+        if not items:
+            return
+        names, mat = np.concatenate(items), np.concatenate(codes)
+        order = np.argsort(names, kind="stable")
+        names, mat = names[order], mat[order]
+        for qid, code in zip(q_ids, q_codes):
+            distance = np.bitwise_count(mat ^ code).sum(axis=1, dtype=np.int64)
+            place = distance * len(names) + np.arange(len(names))  # unique: distance, then item id
+            best = np.argpartition(place, keep)[:keep] if keep < len(names) else np.arange(len(names))
+            yield pd.DataFrame({"qid": int(qid), "item": names[best], "distance": distance[best]})
+
+    return run
