@@ -1,13 +1,15 @@
 """Table writes: replace a table's data and schema, with a comment and a quality tag.
 
-Tables are written as external Parquet tables at a fixed location under the
-warehouse, so a rerun in a new session replaces the same files instead of
-failing on an existing folder. Overwrite replaces every partition and the schema.
+Every write goes to a folder of its own under the table's location, and the table
+is pointed at it once the write has succeeded. A failed write therefore leaves
+the old table as it was, and running readers keep their files. Folders of earlier
+versions are never deleted here; remove them when no reader needs them.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +42,17 @@ def write_table(
         raise ValueError(f"not a table name: {name!r}")
     spark = df.sparkSession
     ensure_database(spark, name)
-    writer = df.write.format(fmt).mode("overwrite").option("path", table_location(spark, name))
-    if fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
+    version = uuid.uuid4().hex
+    if partition_by:
+        # Files by partition value, with large partitions split, instead of one file per task and value.
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.format(fmt).option("path", f"{table_location(spark, name)}/{version}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    staged = f"{name}_{version}"
+    writer.saveAsTable(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
     props = {}
     if comment is not None:
         props["comment"] = comment
