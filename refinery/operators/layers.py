@@ -52,7 +52,7 @@ def bronze_records(
     The ingest time is one value for the whole run, fixed on the driver so a
     re-evaluated plan writes the same value.
     """
-    ts = ingested_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    ts = ingested_at or _dt.datetime.now(_dt.timezone.utc)
     return accepted_rows(landing, keep).select(
         *DATA_COLUMNS,
         F.lit(ts).cast("timestamp").alias("_ingestion_ts"),

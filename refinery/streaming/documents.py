@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from refinery.operators import chunks as chunking
 from refinery.operators import pages
-from refinery.streaming.sinks import read_batches, register_table, run_stream, write_batch
+from refinery.streaming.sinks import BATCH_COLUMN, read_batches, register_table, run_stream, write_batch
 
 LISTING_DDL = "path string, modified_at timestamp, length long, content binary"
 PAGES_DDL = ("filename string, page_number int, total_pages int, raw_text string, char_count int, "
@@ -49,15 +49,19 @@ def ingest_pages(
         classified = pages.classify_files(pages.select_folder_files(batch, paper_folder)).persist()
         try:
             page_rows = pages.page_rows(classified, ts).persist()
-            write_batch(page_rows, f"{out}/pages", batch_id)
-            write_batch(chunking.silver_chunks(page_rows), f"{out}/chunks", batch_id)
-            write_batch(pages.quarantine(classified), f"{out}/quarantine", batch_id)
+            written = {
+                "pages": page_rows, "chunks": chunking.silver_chunks(page_rows), "quarantine": pages.quarantine(classified)
+            }
+            for part, rows in written.items():
+                write_batch(rows, f"{out}/{part}", batch_id)
             page_rows.unpersist()
         finally:
             classified.unpersist()
         if database:
-            for part in ("pages", "chunks", "quarantine"):
-                register_table(batch.sparkSession, f"{database}.{part}_stream", f"{out}/{part}")
+            for part, rows in written.items():
+                register_table(
+                    batch.sparkSession, f"{database}.{part}_stream", f"{out}/{part}", rows.schema, (BATCH_COLUMN,)
+                )
 
     return run_stream(stream, process, checkpoint, available_now)
 
