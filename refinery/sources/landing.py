@@ -9,7 +9,7 @@ that shape, or straight from the CSV files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -34,9 +34,8 @@ LANDING_SCHEMA = StructType(
 )
 
 # CSV settings that round-trip every value of a delivery: NULL as an empty field,
-# NaN as NaN, spaces at either end kept, commas, quotes and line breaks quoted.
-# As in the delivered files, an empty field means NULL, so an empty text reads
-# back as NULL.
+# an empty text as "", NaN as NaN, spaces at either end kept, commas, quotes and
+# line breaks quoted.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -49,37 +48,41 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "encoding": "UTF-8",
 }
-
+# When reading, an empty field is NULL anyway; a null marker that cannot occur keeps "" apart from it.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
 def read_landing_table(spark: SparkSession, path: str, with_row_key: bool = False) -> DataFrame:
     """Read a table of landing rows (source_file, landed_at and the data columns).
 
-    With ``with_row_key`` a ``_row_key`` column identifies each stored row by its
-    file and position, so seeded draws attach to rows and not to partitions.
+    With ``with_row_key`` a ``_row_key`` column identifies each row by its content
+    and, among identical rows, by its number, so seeded draws are the same however
+    the rows are stored.
     """
     df = spark.read.parquet(path)
     cols = ["source_file", "landed_at", *DATA_COLUMNS]
     if with_row_key:
-        key = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-        return df.select(*cols, key.alias("_row_key"))
+        nulls = F.concat(*[F.col(c).isNull().cast("string") for c in cols])
+        content = df.select(*cols, F.xxhash64(nulls, *cols).alias("_content"))
+        number = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+        return content.select(*cols, F.xxhash64("_content", number).alias("_row_key"))
     return df.select(*cols)
 
 
 def read_landing_csv(
-    spark: SparkSession, paths: str | list[str], glob: str = "dataset*.csv", multiline: bool = False
+    spark: SparkSession, paths: str | list[str], glob: str = "dataset*.csv", multiline: bool = True
 ) -> DataFrame:
     """Read delivered CSV files directly into landing rows, binding columns by header name.
 
     All files are read in one scan as raw text columns. Each file's header is
     the row whose values are exactly the declared column names, in any order;
     a file without such a header fails the read, naming the file. Values are
-    then taken by name and cast to the declared types. ``landed_at`` is the
-    file's modification time. Only files named ``dataset<digits>.csv`` are kept.
+    then taken by name and cast to the declared types; a number that cannot be read
+    fails the query and names its file. ``landed_at`` is the file's modification time. Only files named ``dataset<digits>.csv`` are kept.
 
-    By default files are split across tasks, so one very large delivery is read
-    in parallel; the header is recognised by its values wherever the split
-    starts. ``multiline`` allows quoted line breaks but reads each file in one task.
+    Texts may hold quoted line breaks, so each file is read by one task. For very
+    large deliveries without them, ``multiline=False`` splits files across tasks;
+    the header is recognised by its values wherever the split starts.
     """
     from refinery.functions.landing import is_dataset_file
     from refinery.operators.joins import join_per_group
@@ -88,7 +91,7 @@ def read_landing_csv(
     raw_schema = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
     raw = (
         spark.read.format("csv")
-        .options(**{**CSV_OPTIONS, "header": "false", "multiLine": str(multiline).lower()})
+        .options(**{**CSV_READ_OPTIONS, "header": "false", "multiLine": str(multiline).lower()})
         .option("pathGlobFilter", glob)
         .schema(raw_schema)
         .load(paths)
@@ -118,13 +121,17 @@ def read_landing_csv(
     values = []
     for field in DATA_SCHEMA.fields:
         text = F.element_at("cells", F.col(f"_p_{field.name}"))
-        values.append((text if isinstance(field.dataType, StringType) else text.try_cast(field.dataType)).alias(field.name))
+        if not isinstance(field.dataType, StringType):
+            unreadable = F.raise_error(F.concat(F.lit(f"{field.name} is not a number in "), "source_file", F.lit(": "), text))
+            number = F.when(F.trim(text) != "", text)
+            text = F.when(number.isNotNull(), F.coalesce(number.try_cast(field.dataType), unreadable.cast(field.dataType)))
+        values.append(text.alias(field.name))
     return rows.select("source_file", "landed_at", *values)
 
 
 def write_dataset_csv(df: DataFrame, folder: str, by: str = "t") -> None:
     """Write rows as CSV with a header, one ``<by>=<n>/`` folder per dataset, replacing earlier output."""
-    df.write.mode("overwrite").partitionBy(by).options(**CSV_OPTIONS).csv(folder)
+    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).options(**CSV_OPTIONS).csv(folder)
 
 
 def read_dataset_csv(spark: SparkSession, folder: str, by: str = "t") -> DataFrame:
@@ -132,7 +139,7 @@ def read_dataset_csv(spark: SparkSession, folder: str, by: str = "t") -> DataFra
     schema = StructType([*DATA_SCHEMA.fields, StructField(by, IntegerType())])
     return (
         spark.read.format("csv")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .schema(schema)
         .load(folder)

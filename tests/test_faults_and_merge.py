@@ -72,9 +72,8 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     write_dataset_csv(df, folder)
     back = read_dataset_csv(spark, folder)
     assert bag(back.collect(), 15) == bag(df.collect(), 15)
-    # An empty field is NULL in the delivery format, so an empty text comes back as NULL.
     write_dataset_csv(df.limit(1).withColumn("Edu", F.lit("")), folder)
-    assert read_dataset_csv(spark, folder).first().Edu is None
+    assert read_dataset_csv(spark, folder).first().Edu == ""
 
 
 def _landing_rows(spark):
