@@ -44,7 +44,7 @@ FILE_TEXT_BYTES = 16 << 20
 def _frames(folder: str | None, id_bytes: int):
     def run(batches):
         encode = TextEncoder(folder)
-        pack = zstandard.ZstdCompressor(level=3).compress
+        pack = zstandard.ZstdCompressor(level=1).compress
         table, offset = [], 0
         for batch in batches:
             frames = []

@@ -4,49 +4,62 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "byte_bpe_50k.json"
-_PIECES = re.compile(r"[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+").findall
-_OTHER_SPACE = re.compile(r"[^\S \n\r\t]").search
+# Characters whose class (letter, digit, white space, other) is the same in every Unicode version and library.
+_PLAIN = re.compile(r"[\n\r\t -~À-ÖØ-öø-ÿ]*").fullmatch
+# The split that byte-level vocabularies apply before merging, for plain characters.
+_PIECES = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÖØ-öø-ÿ0-9]+|\s+(?!\S)|\s+"
+).findall
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else the next from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
-    A byte-level vocabulary never joins the end of a word to the white space
-    after it. Texts are therefore cut before white space and each piece is
-    encoded once; its ids are remembered for the next time, up to ``remembered``
-    pieces. Texts with other white space than spaces, tabs and line breaks, and
-    other kinds of vocabulary, are encoded whole.
+    A byte-level vocabulary first cuts a text into words, numbers, signs and white
+    space, and never merges across the cuts. Plain texts are cut here, each piece is
+    encoded once, and its ids are remembered for the next time, up to
+    ``remembered`` pieces. Texts with other characters, and other kinds of
+    vocabulary, are encoded whole.
     """
 
-    def __init__(self, folder: str | None = None, file: str = VOCABULARY, remembered: int = 150_000):
+    def __init__(self, folder: str | None = None, file: str = VOCABULARY, remembered: int = 300_000):
         self._tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
         self._tokenizer.encode_special_tokens = True
         split = self._tokenizer.pre_tokenizer
         self._by_piece = isinstance(split, ByteLevel) and not split.add_prefix_space and self._tokenizer.normalizer is None
+        self._model, self._letters = self._tokenizer.model, _byte_letters()
         self._known: dict[str, bytes] = {}
         self._remembered = remembered
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = []
-        for i in range(0, len(texts), 512):
-            for e in self._tokenizer.encode_batch_fast(texts[i:i + 512], add_special_tokens=False):
-                found.append(np.array(e.ids, dtype="<u4").tobytes())
-        return found
+    def encode_whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self._letters)
+        return array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if not self._by_piece or _OTHER_SPACE(text):
-            return self._encode([text])[0]
-        pieces = _PIECES(text)
-        new = list(set(pieces).difference(self._known))
-        if new:
-            if len(self._known) + len(new) > self._remembered:
-                self._known.clear()
-                new = list(set(pieces))
-            self._known.update(zip(new, self._encode(new)))
-        return b"".join(map(self._known.__getitem__, pieces))
+        if not self._by_piece or not _PLAIN(text):
+            return self.encode_whole(text)
+        pieces, known = _PIECES(text), self._known
+        new = set(pieces).difference(known)
+        if len(known) + len(new) > self._remembered:
+            known.clear()
+            new = set(pieces)
+        for piece in new:
+            known[piece] = self._encode_piece(piece)
+        return b"".join(map(known.__getitem__, pieces))

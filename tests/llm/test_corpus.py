@@ -186,9 +186,9 @@ def test_packing_plan_is_near_the_bound():
 
 def test_pieces_encode_like_whole_texts(made_up):
     encode = tokens.TextEncoder(remembered=50)
-    odd = ["a  b", "a\n b", " \n\n x", "don't  stop ", "<|endoftext|> x", " a  b", "x\x1c\x1cy", "é ü\r\n\r\n z", ""]
+    odd = ["a  b", "a\n b", " \n\n x", "don't  stop ", "<|endoftext|> x", " a  b", "x\x1c\x1cy", "I'll we've 's", "naïve Ñandú 12½ €5 µm ß", "a1b2 -- ?! x", "é ü\r\n\r\n z", ""]
     for text in odd + [t for _, t, *_ in made_up if t]:
-        assert encode(text) == encode._encode([text])[0]
+        assert encode(text) == encode.encode_whole(text)
 
 
 def test_token_files(spark, docs, nothing, made_up, tmp_path):
