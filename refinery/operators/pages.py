@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.functions.pdf import page_texts
 from refinery.functions.text import WHITESPACE_CLASS, rstrip_ws, strip_ws
 
 PAGE_SEPARATOR = "\f"
@@ -263,7 +264,7 @@ def bibliography_report_files(classified: DataFrame, headings: tuple[str, ...] =
     )
 
 
-# ── pluggable extractors for binary document formats ───────────────────────
+# ── binary document formats ────────────────────────────────────────────────
 
 CLASSIFIED_DDL = (
     "path string, filename string, length long, modified_at timestamp, text string, status string, "
@@ -271,32 +272,16 @@ CLASSIFIED_DDL = (
 )
 
 
-class PyMuPdfExtractor:
-    """Page texts of a PDF with PyMuPDF, imported inside the task (needs the package on executors)."""
+class PdfExtractor:
+    """Page texts of plain PDF files (see :mod:`refinery.functions.pdf`)."""
 
-    name = "pymupdf"
+    name = "pdf"
 
     def pages(self, data: bytes) -> list[str]:
-        import fitz
+        return page_texts(data)
 
-        with fitz.open(stream=data, filetype="pdf") as doc:
-            return [page.get_text("text") for page in doc]
 
-
-class PypdfExtractor:
-    """Page texts of a PDF with pypdf, imported inside the task (needs the package on executors)."""
-
-    name = "pypdf"
-
-    def pages(self, data: bytes) -> list[str]:
-        import io
-
-        from pypdf import PdfReader
-
-        return [page.extract_text() or "" for page in PdfReader(io.BytesIO(data)).pages]
-
-
-def classify_with_extractor(files: DataFrame, extractor) -> DataFrame:
+def classify_with_extractor(files: DataFrame, extractor=PdfExtractor()) -> DataFrame:
     """Like :func:`classify_files`, but pages come from ``extractor.pages(bytes)`` run on the executors.
 
     A file the extractor cannot read is quarantined as unreadable instead of

@@ -10,20 +10,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from refinery.functions.random import uniform
 from refinery.functions.text import strip_ws
 from refinery.operators import chunks as chunking
-from refinery.operators import dedup, pages, search, vectors
+from refinery.operators import dedup, keywords, pages, search, vectors
 from refinery.sources import catalog
-from refinery.session import path_exists
+from refinery.session import path_exists, shared_root
 from refinery.sources.documents import read_document_folder, read_document_listing, read_questions
 
 log = logging.getLogger(__name__)
 
 DATABASE = "papers"
 PAPER_FOLDER = "/volumes/papers/"
+PDF_DATABASE = "pdf_papers"
+PDF_FOLDER = "/volumes/pdfs/"
 TOP_K = 5
 CONTEXT_SEPARATOR = "\n\n"
 DEFAULT_ENCODER = vectors.HashingEncoder(64)
@@ -160,14 +163,71 @@ def near_duplicate_documents(spark: SparkSession, root: str, folder: str = PAPER
     return dedup.near_duplicate_documents(dedup.file_shingles_from_files(files))
 
 
-# ── retrieval ───────────────────────────────────────────────────────────────
+# ── PDF papers ──────────────────────────────────────────────────────────────
+
+
+def _pdf_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Selected PDF files with their page texts, extracted once into the shared checkpoint folder."""
+    shared_root(spark)
+    files = pages.select_folder_files(read_document_listing(spark, f"{root}/pdf_files.parquet"), folder)
+    return pages.classify_with_extractor(_spread(files, "path")).checkpoint(eager=True)
+
+
+def pdf_text_extraction(spark: SparkSession, root: str, folder: str = PDF_FOLDER) -> DataFrame:
+    """Text of every non-blank page of the PDF files, read on the executors."""
+    return pages.page_rows(_pdf_files(spark, root, folder))
+
+
+def pdf_corpus_refresh(
+    spark: SparkSession, root: str, database: str = PDF_DATABASE, folder: str = PDF_FOLDER, encoder=DEFAULT_ENCODER
+) -> DataFrame:
+    """Rebuild the page, chunk and embedding tables of the PDF papers, without their bibliographies.
+
+    Files that give no page are listed with their path in file_quarantine. Each
+    table is replaced once its successor is complete, so a failed run leaves the
+    earlier ones readable.
+    """
+    files = _pdf_files(spark, root, folder)
+    _write_quarantine(files, database)
+    bronze = _write_pages(pages.strip_bibliography_files(files), database)
+    silver = _write_chunks(chunking.silver_chunks(bronze), database)
+    return _write_embeddings(vectors.embed(_spread(silver, "chunk_id"), encoder), database)
+
+
+# ── checks and retrieval ────────────────────────────────────────────────────
+
+
+def chunk_spot_check(
+    spark: SparkSession, root: str, folder: str = PAPER_FOLDER, k: int = 5, seed: int = 42, chunk_table: str | None = None
+) -> DataFrame:
+    """``k`` random chunks of every file (all, if it has fewer), for a person to check extraction and chunking.
+
+    The draw depends on the seed and the chunk alone, not on other files or the
+    partitioning. ``chunk_table`` names a stored silver_chunks table to draw from
+    instead of cutting the files again.
+    """
+    rows = spark.table(chunk_table) if chunk_table else chunking.silver_chunks(page_table(spark, root, folder))
+    draw = Window.partitionBy("filename").orderBy(uniform(seed, "spot check", F.col("chunk_id")), "chunk_id")
+    drawn = rows.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= k)
+    return drawn.select("chunk_id", "filename", "page_number", "word_count", "chunk_text")
+
+
+def keyword_top_k(
+    spark: SparkSession, root: str, folder: str = PAPER_FOLDER, k: int = TOP_K, chunk_table: str | None = None
+) -> DataFrame:
+    """Keyword search beside the embeddings: per question the k chunks with the highest BM25 score."""
+    rows = spark.table(chunk_table) if chunk_table else chunking.silver_chunks(page_table(spark, root, folder))
+    return keywords.top_k_keywords(read_questions(spark, f"{root}/questions.parquet"), rows, k)
 
 
 def asked_questions(spark: SparkSession, root: str) -> DataFrame:
     """Questions with text: trimmed, NULL and whitespace-only texts left out."""
-    q = read_questions(spark, f"{root}/questions.parquet")
-    text = strip_ws(F.col("text"))
-    return q.select("question_id", "asked_at", text.alias("text")).where(F.length("text") > 0)
+    return with_text(read_questions(spark, f"{root}/questions.parquet"))
+
+
+def with_text(questions: DataFrame) -> DataFrame:
+    """Questions with their text trimmed; those without text are left out."""
+    return questions.select("question_id", "asked_at", strip_ws(F.col("text")).alias("text")).where(F.length("text") > 0)
 
 
 def question_embeddings(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
@@ -177,8 +237,6 @@ def question_embeddings(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER)
 
 def _chunk_vectors(spark: SparkSession, root: str, folder: str, encoder, corpus_table: str | None = None) -> DataFrame:
     """Chunk embeddings: a stored gold table when named, else computed once into the shared checkpoint folder."""
-    from refinery.session import shared_root
-
     if corpus_table:
         return spark.table(corpus_table)
     shared_root(spark)

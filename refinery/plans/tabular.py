@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.functions.landing import dataset_number
 from refinery.functions.text import is_blank
 from refinery.operators import faults, joins, layers, merge, regression
 from refinery.session import path_exists, shared_root, table_location
@@ -392,7 +393,7 @@ def gold_feature_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """One row per landing file: name check, dataset number, rows, arrival and lateness in days."""
-    from refinery.functions.landing import dataset_number, file_name
+    from refinery.functions.landing import file_name
 
     files = landing(spark, root).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.max("landed_at").alias("landed_at")
@@ -488,6 +489,30 @@ def file_retention_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def layer_lineage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery file: rows at landing, bronze, silver and gold, and the reason for every dropped row.
+
+    Rows are counted by file and reason before they are shuffled, so a file sends
+    a handful of counts, whatever its size.
+    """
+    t = dataset_number(F.col("source_file"))
+    reason = F.when(t.isNull(), F.lit("file_name")).otherwise(layers.reject_reason())
+    counts = landing(spark, root).groupBy("source_file", t.alias("t"), reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("landed_at").alias("landed_at")
+    )
+    total = F.sum("rows")
+    kept = F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("rows"))), F.lit(0).cast("long"))
+    dropped = F.when(F.col("reason").isNotNull(), F.struct("reason", "rows"))
+    return counts.groupBy("source_file", "t").agg(
+        F.max("landed_at").alias("landed_at"),
+        total.alias("n_landed"),
+        F.when(F.col("t").isNull(), F.lit(0).cast("long")).otherwise(total).alias("n_bronze"),
+        kept.alias("n_silver"),
+        kept.alias("n_gold"),
+        F.array_sort(F.collect_list(dropped)).alias("drops"),
+    )
+
+
 def repeated_person_report(spark: SparkSession, root: str) -> DataFrame:
     """Persons in two or more accepted rows: exact repeats versus corrected re-sends."""
     acc = _accepted(spark, root, keep=("source_file", "landed_at")).where(F.col("Person_ID").isNotNull())
