@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm import (exact_dedup, language, line_runs, mixing, packing, passages, quality, simhash, token_files,
                           toxicity)
-from refinery.llm.rows import ROW_KEYS
+from refinery.llm.rows import ROW_KEYS, stored
 from refinery.session import shared_root
 
 
@@ -54,8 +54,8 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write the token ids of all documents to token files and list them from what was written."""
     path = f"{shared_root(spark)}/tokens-{uuid.uuid4().hex}"
     token_files.write_token_files(documents(spark, root), path)
-    found = token_files.with_corpus_start(token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return found.select("doc_id", "start", "n_tokens", "ids_crc32")
+    found = stored(token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return token_files.with_corpus_start(found).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
