@@ -26,23 +26,35 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
+class _Pieces(dict):
+    """Ids by piece; a piece that is looked up for the first time is encoded."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self._encode(piece)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
     A byte-level vocabulary first cuts a text into words, numbers, signs and white
     space, and never merges across the cuts. Plain texts are cut here, each piece is
-    encoded once, and its ids are remembered for the next time, up to
-    ``remembered`` pieces. Texts with other characters, and other kinds of
-    vocabulary, are encoded whole.
+    encoded once, and its ids are remembered for the next time. After a text that
+    brings them over ``remembered`` pieces, all are forgotten. Texts with other
+    characters, and other kinds of vocabulary, are encoded whole.
     """
 
-    def __init__(self, folder: str | None = None, file: str = VOCABULARY, remembered: int = 300_000):
+    def __init__(self, folder: str | None = None, file: str = VOCABULARY, remembered: int = 400_000):
         self._tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
         self._tokenizer.encode_special_tokens = True
         split = self._tokenizer.pre_tokenizer
         self._by_piece = isinstance(split, ByteLevel) and not split.add_prefix_space and self._tokenizer.normalizer is None
         self._model, self._letters = self._tokenizer.model, _byte_letters()
-        self._known: dict[str, bytes] = {}
+        self._known = _Pieces(self._encode_piece)
         self._remembered = remembered
 
     def encode_whole(self, text: str) -> bytes:
@@ -55,11 +67,6 @@ class TextEncoder:
     def __call__(self, text: str) -> bytes:
         if not self._by_piece or not _PLAIN(text):
             return self.encode_whole(text)
-        pieces, known = _PIECES(text), self._known
-        new = set(pieces).difference(known)
-        if len(known) + len(new) > self._remembered:
-            known.clear()
-            new = set(pieces)
-        for piece in new:
-            known[piece] = self._encode_piece(piece)
-        return b"".join(map(known.__getitem__, pieces))
+        if len(self._known) > self._remembered:
+            self._known.clear()
+        return b"".join(map(self._known.__getitem__, _PIECES(text)))
