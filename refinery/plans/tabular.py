@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.landing import dataset_number
@@ -572,13 +572,18 @@ def dataset_csv_export(spark: SparkSession, root: str, folder: str | None = None
     return read_dataset_csv(spark, target)
 
 
-def silver_upsert_by_person(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
-    """Merge the cleaned deliveries into silver_by_person: one current row per person.
+def silver_upsert_by_person(
+    spark: SparkSession, root: str, database: str = DATABASE, table: str = "silver_by_person"
+) -> DataFrame:
+    """Merge the cleaned deliveries into ``table``: one current row per person.
+
+    Every run adds to what ``table`` already holds, so unrelated deliveries need
+    a table of their own.
 
     The merged table is staged in the shared checkpoint folder before it
     replaces the stored one, because the merge reads the table it rewrites.
     """
-    name = f"{database}.silver_by_person"
+    name = f"{database}.{table}"
     bronze = layers.bronze_records(landing(spark, root), keep=("landed_at", "source_file"))
     incoming = layers.silver_records(bronze, keep=("landed_at", "source_file"))
     existing = spark.table(name) if spark.catalog.tableExists(name) else None
@@ -595,13 +600,13 @@ def silver_upsert_by_person(spark: SparkSession, root: str, database: str = DATA
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and first failed cleaning rule: rows dropped and their share of the dataset's bronze rows.
 
-    A compact feed for a data-loss dashboard; one aggregation, combined map-side.
+    A compact feed for a data-loss dashboard; one scan and one aggregation, combined map-side.
+    Kept rows are counted with a null reason, so that the counts of a dataset add up to its bronze rows.
     """
-    acc = _accepted(spark, root)
-    flagged = acc.select("t", layers.reject_reason().alias("reason"))
-    per_t = flagged.groupBy("t").agg(F.count(F.lit(1)).alias("n_bronze"))
-    per_reason = flagged.where(F.col("reason").isNotNull()).groupBy("t", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    return per_reason.join(per_t, "t").select(
+    flagged = _accepted(spark, root).select("t", layers.reject_reason().alias("reason"))
+    per_reason = flagged.groupBy("t", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    per_reason = per_reason.withColumn("n_bronze", F.sum("rows").over(Window.partitionBy("t")))
+    return per_reason.where(F.col("reason").isNotNull()).select(
         F.col("t").cast("int"), "reason", "rows",
         F.bround(100.0 * F.col("rows") / F.col("n_bronze"), 2).alias("pct_of_bronze"),
     )

@@ -133,3 +133,9 @@ def test_plant_outliers_matches_brute_force_with_hot_group(spark):
         expected |= {r.k for r in ranked[: faults.expected_outlier_count(n)]}
     assert {r.k for r in out if r.Height != 50.0} == expected
     assert len(out) == len(rows)
+
+
+def test_unrelated_deliveries_have_their_own_person_table(spark, sf0001, sf001):
+    tabular.silver_upsert_by_person(spark, sf001, database="upsert_test", table="other_persons")
+    alone = tabular.silver_upsert_by_person(spark, sf0001, database="upsert_test", table="these_persons")
+    assert alone.count() == tabular.silver_records(spark, sf0001).select("Person_ID").distinct().count()
