@@ -1,15 +1,18 @@
-"""Runs of lines repeated from earlier in the corpus, found by winnowing.
-
-The lines of a document that hold a word are hashed, and every ``GRAM_LINES``
-neighbouring lines are hashed together. From each window of ``WINDOW`` such
-hashes the smallest is selected as a fingerprint, so any run of
-``WINDOW + GRAM_LINES - 1`` lines shared by two documents shares a fingerprint,
-at the same place in the run. Each later occurrence of a fingerprint is aligned
-with the earliest one, and the match is extended line by line both ways.
-Repeated runs are deleted from the later place; the first copy of every line
-stays, because a deleted line always has an equal one further ahead.
-
-Everything is built from DataFrame functions.
+"""Runs of lines repeated from earlier in the corpus.
+
+A run is any number of neighbouring lines, one included, with two words or more
+in all. Only lines that hold a word count. A line is deleted when it is part
+of a run that also stands, line for line, at an earlier place.
+
+Every such run is made up of short pieces: single lines of several words, and
+pairs of neighbours of which one has a single word.
+So it is enough to hash these pieces and to find the first place of each. A
+single word on a line of its own goes only together with a neighbour. The first
+copy of every line stays, because a deleted line always has an equal one further
+ahead.
+
+Everything is built from DataFrame functions. Documents learn which of their
+pieces are first ones, so a very common line is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -19,31 +22,25 @@ from pyspark.sql import functions as F
 
 from refinery.llm.rows import ROW_KEYS, free_names, row_keys, stored
 
-GRAM_LINES = 2
-WINDOW = 3
 _HAS_WORD = r"[^\x20\x09-\x0D]"
+_HAS_WORDS = r"[^\x20\x09-\x0D][\x20\x09-\x0D]+[^\x20\x09-\x0D]"
 
 
 def _numbered_lines(text: Column) -> Column:
-    """Lines with a word as structs of line number and hash; white space at the ends of a line does not count."""
+    """Lines with a word: number, hash and whether there are more words; white space at the ends of a line does not count."""
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda line, i: F.struct(i.alias("line"), line.alias("text")))
     kept = F.filter(lines, lambda x: x["text"].rlike(_HAS_WORD))
-    return F.transform(kept, lambda x: F.struct(x["line"].alias("line"), F.xxhash64(F.trim(x["text"])).alias("hash")))
+    return F.transform(kept, lambda x: F.struct(
+        x["line"].alias("line"), F.xxhash64(F.trim(x["text"])).alias("hash"), x["text"].rlike(_HAS_WORDS).alias("long")))
 
 
-def _fingerprints(grams: Column) -> Column:
-    """The smallest gram of each window with its place, the rightmost of equals; a short document is one window."""
-    placed = F.transform(grams, lambda g, i: F.struct(g.alias("gram"), (-i).alias("place")))
-    windows = F.sequence(F.lit(0), F.greatest(F.size(grams) - WINDOW, F.lit(0)))
-    return F.when(F.size(grams) > 0, F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice(placed, i + 1, WINDOW)))))
-
-
-def _equal_runs(later: Column, earlier: Column, shift: Column) -> Column:
-    """Runs of at least ``GRAM_LINES`` equal lines: ``later[p] == earlier[p - shift]``."""
-    low, high = F.greatest(shift, F.lit(0)), F.least(F.size(later), F.size(earlier) + shift)
-    breaks = F.filter(F.sequence(low - 1, high), lambda p: (p < low) | (p >= high) | (F.get(later, p) != F.get(earlier, p - shift)))
-    bound = F.transform(F.array(breaks), lambda b: F.transform(b, lambda p, i: F.struct((p + 1).alias("first"), (F.get(b, i + 1) - p - 1).alias("n"))))
-    return F.filter(F.element_at(bound, 1), lambda r: r["n"] >= GRAM_LINES)
+def _pieces(lines: Column) -> Column:
+    """The shortest runs as structs of hash and place: twice the index of the first line, and one more for a pair."""
+    single = F.transform(lines, lambda x, i: F.when(x["long"], F.struct(x["hash"].alias("hash"), (2 * i).alias("place"))))
+    pair = F.transform(lines, lambda x, i: F.when(
+        ~(x["long"] & F.get(lines, i + 1)["long"]) & F.get(lines, i + 1).isNotNull(),
+        F.struct(F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]).alias("hash"), (2 * i + 1).alias("place"))))
+    return F.filter(F.concat(single, pair), lambda x: x.isNotNull())
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -55,25 +52,18 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """
     rows = docs.groupBy("doc_id", *row_keys()).agg(F.first(_numbered_lines(F.col("text"))).alias("lines"))
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *ROW_KEYS)
-    rows = stored(rows.select(rank.alias("doc"), F.col("lines.line").alias("numbers"), F.col("lines.hash").alias("lines")))
-    grams = F.when(F.size("lines") >= GRAM_LINES, F.transform(
-        F.sequence(F.lit(0), F.size("lines") - GRAM_LINES),
-        lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(GRAM_LINES)]),
-    ))
-    marks = rows.select("doc", grams.alias("grams")).select("doc", F.explode(_fingerprints(F.col("grams"))).alias("f"))
-    marks = marks.select("doc", "f.gram", (-F.col("f.place")).alias("place"))
-    first = marks.groupBy("gram").agg(F.min(F.struct("doc", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    aligned = (
-        marks.join(first, "gram").where(F.struct("doc", "place") > F.col("first"))
-        .select("doc", F.col("first.doc").alias("source"), (F.col("place") - F.col("first.place")).alias("shift")).distinct()
+    rows = stored(rows.select(rank.alias("doc"), F.col("lines.line").alias("numbers"), _pieces(F.col("lines")).alias("pieces")))
+    first = (
+        rows.select("doc", F.explode("pieces").alias("p")).groupBy("p.hash").agg(F.min(F.struct("doc", "p.place")).alias("at"))
+        .groupBy(*[F.col(f"at.doc.{k}").alias(k) for k in ROW_KEYS]).agg(F.collect_list("at.place").alias("first"))
     )
-    later = rows.select("doc", "numbers", F.col("lines").alias("later"))
-    earlier = rows.select(F.col("doc").alias("source"), F.col("lines").alias("earlier"))
-    runs = aligned.join(earlier, "source").join(later, "doc").select(
-        "doc", F.explode(_equal_runs(F.col("later"), F.col("earlier"), F.col("shift"))).alias("r"), "numbers"
+    keyed = rows.where(F.size("pieces") > 0).select("doc.*", "numbers", F.col("pieces.place").alias("places"))
+    later = F.array_except("places", F.coalesce("first", F.array().cast("array<int>")))
+    lines = F.flatten(F.transform(later, lambda p: F.slice("numbers", F.shiftright(p, 1) + 1, p % 2 + 1)))
+    return (
+        keyed.join(first, list(ROW_KEYS), "left").select("doc_id", *ROW_KEYS, F.array_sort(F.array_distinct(lines)).alias("lines"))
+        .where(F.size("lines") > 0)
     )
-    deleted = runs.select("doc", F.explode(F.slice("numbers", F.col("r.first") + 1, F.col("r.n"))).alias("line"))
-    return deleted.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines")).select("doc.*", "lines").drop("last")
 
 
 def without_repeated_runs(docs: DataFrame) -> DataFrame:

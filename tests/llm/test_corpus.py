@@ -234,6 +234,18 @@ def test_repeated_line_runs(spark, docs, nothing):
     assert line_runs.without_repeated_runs(docs).count() >= docs.distinct().count() and line_runs.repeated_runs(nothing).count() == 0
 
 
+def test_repeated_lines_are_deleted_by_words(spark):
+    rng = random.Random(12)
+    own = iter([_text(rng, 6) + f" {i}" for i in range(200)])
+    shared = [_text(rng, 4) + f" s{i}" for i in range(5)]
+    one, two, three = shared[:1], shared[1:3], [shared[3], "word", shared[4]]
+    texts = ["\n".join([next(own), *run, next(own)]) for run in (one, two, three, one, two, three, ["word"], ["word", shared[4]])]
+    texts.append("\n".join([shared[0], "word", "other", "word", "other", "word"]))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.deleted_lines for r in line_runs.without_repeated_runs(df).collect()}
+    assert found == {0: [], 1: [], 2: [], 3: [1], 4: [1, 2], 5: [1, 2, 3], 6: [], 7: [1, 2], 8: [0, 3, 4, 5]}
+
+
 def test_language_held_out_accuracy(spark, docs, nothing):
     rng = random.Random(9)
     letters = {"aa": "abcdefgh", "bb": "efghijklé", "cc": "mnopqrst"}
