@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refinery.llm import exact_dedup, jobs, mixing, packing, quality, simhash
 from refinery.llm.rows import keep_rows
@@ -37,8 +38,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
-    return packing.pack(docs)
+    """The place of every document's tokens in the training sequences, which follow the order of the stored mix."""
+    name = F.col("_metadata.file_name")  # numbered; a longer name has a number with more digits
+    return packing.pack_in_order(docs, F.concat(F.lpad(F.length(name).cast("string"), 4, "0"), name), F.col("_metadata.row_index"))
 
 
 STAGES = [

@@ -16,6 +16,9 @@ the corpus:
 
 The plan says, for ranges of ranks among the pieces of one length, where they go.
 Pieces are ranked on the cluster and look up their range.
+
+Documents whose order matters are packed one stretch after the other, each by a
+plan of its own, so that the sequences follow the documents' order.
 """
 
 from __future__ import annotations
@@ -24,36 +27,43 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.rows import running_totals, stored
 from refinery.llm.tokens import TextEncoder
+from refinery.operators.joins import join_per_group
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 GROUPS = 32
 SMALL = 3  # lengths up to 1/SMALL of a sequence are small
+STRETCH_TOKENS = 1 << 20
+_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def _tokenized(capacity: int, folder: str | None):
+    """Pieces of each (doc_id, text), with the values of all further columns."""
+
     def run(batches):
         encode = TextEncoder(folder)
         end = np.array([SEPARATOR_ID], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            rows, origin = [], []
+            for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
                 ids = encode(text.as_py() or "") + end
                 total = len(ids) // 4
                 start, piece = 0, 0
                 while start < total:
                     length = (total - start - 1) % capacity + 1 if piece == 0 else capacity
                     rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start:4 * (start + length)])))
+                    origin.append(i)
                     start, piece = start + length, piece + 1
             columns = list(zip(*rows)) or [[]] * 5
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            further = [c.take(pa.array(origin, pa.int64())) for c in batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, t) for c, t in zip(columns, types)], *further],
+                                             names=["doc_id", "piece", "start", "length", "ids_crc32", *batch.schema.names[2:]])
 
     return run
 
@@ -198,14 +208,18 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, grou
     return np.array(sorted(plan.rows), dtype=np.int64).reshape(-1, 4), plan.sequences
 
 
+def _places(plan: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of the pieces with these lengths and ranks."""
+    row = plan[np.searchsorted((plan[:, 0] << 48) + plan[:, 1], (length << 48) + rank, side="right") - 1]
+    return row[:, 2] + rank - row[:, 1], row[:, 3]
+
+
 def _placed(plan: np.ndarray):
     def run(batches):
-        keys = (plan[:, 0] << 48) + plan[:, 1]
         for batch in batches:
-            length, rank = (batch.column(i).to_numpy() for i in (3, 5))
-            row = plan[np.searchsorted(keys, (length << 48) + rank, side="right") - 1]
+            places = _places(plan, *[batch.column(i).to_numpy() for i in (3, 5)])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(row[:, 2] + rank - row[:, 1]), pa.array(row[:, 3])],
+                [*batch.columns[:5], *map(pa.array, places)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
             )
 
@@ -223,11 +237,58 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_folder: str
 
     Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(_tokenized(capacity, tokenizer_folder), schema).withColumn("one", F.lit(1)))
+    pieces = stored(docs.select("doc_id", "text").mapInArrow(_tokenized(capacity, tokenizer_folder), _PIECE).withColumn("one", F.lit(1)))
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}  # one row per length
     plan, _ = plan_sequences(counts, capacity)
     ranked = running_totals(pieces, "length", "one", ["doc_id", "piece", "start", "ids_crc32"])
     return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", F.col("before").alias("rank")).mapInArrow(
-        _placed(plan), schema + ", sequence_id long, offset long"
+        _placed(plan), _PIECE + ", sequence_id long, offset long"
+    )
+
+
+def _packed_stretch(capacity: int):
+    """Pack the pieces of one stretch; its sequences are numbered in the order of their first pieces."""
+
+    def run(pieces: pa.Table) -> pa.Table:
+        # Equal lengths are ranked by content: ranked by place, early pieces would open sequences and late ones fill them.
+        pieces = pieces.sort_by([("length", "ascending"), ("ids_crc32", "ascending"), ("at", "ascending")])
+        length, at = (pieces.column(c).to_numpy() for c in ("length", "at"))
+        sizes, first, counts = np.unique(length, return_index=True, return_counts=True)
+        plan, used = plan_sequences(dict(zip(sizes.tolist(), counts.tolist())), capacity)
+        sequence, offset = _places(plan, length, np.arange(len(length)) - np.repeat(first, counts))
+        leading = np.flatnonzero(offset == 0)
+        number = np.empty(used, np.int64)
+        number[sequence[leading[np.argsort(at[leading])]]] = np.arange(used)
+        return pieces.drop_columns(["at"]).append_column("sequence", pa.array(number[sequence])).append_column("offset", pa.array(offset))
+
+    return run
+
+
+def _starts(totals: DataFrame, group: str, amount: str) -> DataFrame:
+    """Per group (one row each) the sum of ``amount`` over the groups before it, as ``first``."""
+    earlier = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(group, F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias("first"))
+
+
+def pack_in_order(docs: DataFrame, part: Column, row: Column, capacity: int = SEQUENCE_TOKENS,
+                  tokenizer_folder: str | None = None, stretch_tokens: int = STRETCH_TOKENS) -> DataFrame:
+    """As :func:`pack`, with sequences that follow the order of the documents: by ``part``, then by ``row``.
+
+    Every ``stretch_tokens`` consecutive tokens are packed by themselves, so no
+    document moves further than that, and a mix of sources keeps its weights all
+    along the sequences. ``part`` (such as a file) should hold a limited share of
+    the documents, because each one is numbered by a single task.
+    """
+    rows = docs.select("doc_id", "text", part.cast("string").alias("part"), row.cast("long").alias("row"))
+    pieces = stored(rows.mapInArrow(_tokenized(capacity, tokenizer_folder), _PIECE + ", part string, row long"))
+    inside = Window.partitionBy("part").orderBy("row", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = _starts(pieces.groupBy("part").agg(F.sum("length").alias("tokens")), "part", "tokens")
+    at = F.col("first") + F.coalesce(F.sum("length").over(inside), F.lit(0))
+    placed = join_per_group(pieces, starts, "part").withColumn("at", at).drop("part", "row", "first")
+    packed = stored(placed.withColumn("stretch", F.floor(F.col("at") / stretch_tokens)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "stretch", "at",
+    ).groupBy("stretch").applyInArrow(_packed_stretch(capacity), _PIECE + ", stretch long, sequence long, offset long"))
+    used = _starts(packed.groupBy("stretch").agg((F.max("sequence") + 1).alias("used")), "stretch", "used")
+    return join_per_group(packed, used, "stretch").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset"
     )

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from refinery.llm import (exact_dedup, language, line_runs, mixing, packing, passages, quality, rows, simhash, token_files,
@@ -177,6 +178,28 @@ def test_packing(docs, nothing, made_up):
     assert packing.pack(nothing).count() == 0
 
 
+def test_packed_sequences_follow_the_mix(spark, tmp_path):
+    rng = random.Random(13)
+    data = [(i, _text(rng, 1000), "long") for i in range(300)] + [(i, _text(rng, 50), "short") for i in range(300, 6300)]
+    df = spark.createDataFrame(data, "doc_id long, text string, source string")
+    corpus_pipeline.source_mix(spark, df, "").write.parquet(str(tmp_path / "mix"))
+    mixed = spark.read.parquet(str(tmp_path / "mix"))
+    place = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    for found in (corpus_pipeline.sequence_packing(spark, mixed, ""), packing.pack_in_order(mixed, *place, stretch_tokens=200_000)):
+        found = found.collect()
+        fill = Counter()
+        for r in found:
+            fill[r.sequence_id] += r.length
+        n = len(fill)
+        assert set(fill) == set(range(n)) and max(fill.values()) <= 2048 and {r.doc_id for r in found} == set(range(6300))
+        assert n <= 1.02 * sum(fill.values()) / 2048 + 1
+        shares = [np.zeros(2) for _ in range(4)]
+        for r in found:
+            shares[4 * r.sequence_id // n][int(r.doc_id < 300)] += r.length
+        overall = sum(shares)[1] / sum(shares).sum()
+        assert all(abs(s[1] / s.sum() - overall) < 0.15 for s in shares)
+
+
 def test_packing_plan_is_near_the_bound():
     rng = np.random.default_rng(0)
     counts = dict(Counter(np.minimum(rng.lognormal(6, 0.8, 20000).astype(int) + 1, 2048).tolist()))
