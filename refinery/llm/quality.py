@@ -3,10 +3,15 @@
 Each rule compares a measure of the text with a cutoff. For every stratum and
 rule, the strictest cutoff is taken for which an exact binomial test shows, on
 the labelled good documents of the stratum, that at most ``MAX_FALSE_REJECTION``
-of good documents are rejected. The tests of all strata, rules and cutoffs share
-one error probability (Bonferroni), so with probability ``1 - ERROR`` every
-chosen cutoff keeps its promise. Where the labels are too few to show it, the
-rule rejects nothing.
+of good documents are rejected. The cutoffs of a rule are tested in order from
+the loosest, up to the first that fails, so only strata and rules share the error
+probability (Bonferroni): with probability ``1 - ERROR`` every chosen cutoff keeps
+its promise.
+
+Strata whose labels could not prove any cutoff are tested together and the promise
+holds for them as a whole; if even they have too few, all strata are taken. No
+stratum gets a cutoff that rejects too many of its own labelled good documents.
+Where the labels still don't show that a cutoff is safe, the rule rejects nothing.
 
 Everything is built from DataFrame functions. The text is read in place and
 never shuffled.
@@ -106,30 +111,43 @@ def _at_most(rejected: Column, good: Column, rate: float) -> Column:
     return F.exp(F.aggregate(terms, F.struct(first.alias("term"), first.alias("sum")), add)["sum"])
 
 
-def choose_cutoffs(labelled: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR) -> DataFrame:
-    """Per stratum, a struct of one cutoff per rule; null where no cutoff is proven safe.
+def choose_cutoffs(labelled: DataFrame, strata: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
+                   error: float = ERROR) -> DataFrame:
+    """Per stratum of ``strata``, a struct of one cutoff per rule; null where no cutoff is proven safe.
 
     ``labelled`` has the columns stratum, measures and quality (1: good).
     """
+    def needed(groups: Column) -> Column:
+        """Good documents that prove a cutoff which rejects none of them."""
+        return F.log(groups * len(RULES) / error) / -math.log1p(-max_false_rejection)
+
     good = labelled.where((F.col("quality") == 1) & ~base_failed(F.col("measures")))
-    counts = good.groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("good"),
-        *[
-            F.count_if(share(F.col("measures")) >= c).alias(f"{rule}_{i}")
-            for rule, share in RULES.items() for i, c in enumerate(CUTOFFS)
-        ],
+    rejected = F.array(*[F.count_if(share(F.col("measures")) >= c) for share in RULES.values() for c in CUTOFFS])
+    largest, whole = Window.orderBy(F.desc("good"), "stratum"), Window.partitionBy()  # one row per stratum
+    counts = stored(
+        good.groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), rejected.alias("rejected"))
+        .withColumn("alone", F.col("good") >= needed(F.row_number().over(largest) + 1))
+        .withColumn("groups", F.count_if("alone").over(whole) + 1)
+        .withColumn("others", F.coalesce(F.sum(F.when(~F.col("alone"), F.col("good"))).over(whole), F.lit(0)))
+    )
+    common = F.lit("")  # no stratum has this key
+    shows = F.array_compact(F.array(
+        F.when(F.col("alone"), F.col("stratum")), F.when(~F.col("alone") | (F.col("others") < needed(F.col("groups"))), common)))
+    tested = (
+        counts.select(F.explode(shows).alias("group"), "groups", "good", "rejected")
+        .select("group", "groups", "good", F.posexplode("rejected").alias("i", "rejected"))
+        .groupBy("group", "i").agg(F.max("groups").alias("groups"), F.sum("good").alias("good"), F.sum("rejected").alias("rejected"))
     )
-    tests = F.count(F.lit(1)).over(Window.partitionBy()) * (len(RULES) * len(CUTOFFS))  # one row per stratum
-    candidates = counts.withColumn("tests", tests).select("stratum", "good", "tests", F.inline(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"{rule}_{i}").alias("rejected"))
-        for rule in RULES for i, c in enumerate(CUTOFFS)
-    ])))
-    safe = candidates.where(F.when(
+    # A stricter cutoff never rejects fewer, so all looser ones than a safe one are safe too.
+    safe = tested.where(F.when(
         F.col("rejected") < max_false_rejection * F.col("good"),
-        _at_most(F.col("rejected"), F.col("good"), max_false_rejection) <= error / F.col("tests"),
-    ))
-    strictest = [F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in RULES]
-    return safe.groupBy("stratum").agg(F.struct(*strictest).alias("cutoffs"))
+        _at_most(F.col("rejected"), F.col("good"), max_false_rejection) <= error / (F.col("groups") * len(RULES)),
+    )).select("group", "i")
+    own = strata.join(counts, "stratum", "left").withColumn("group", F.when(F.col("alone"), F.col("stratum")).otherwise(common))
+    spared = F.coalesce(F.get("rejected", F.col("i")) <= max_false_rejection * F.col("good"), F.lit(True))
+    cutoff = F.get(F.array(*map(F.lit, CUTOFFS)), F.col("i") % len(CUTOFFS))
+    strictest = [F.min(F.when(F.floor(F.col("i") / len(CUTOFFS)) == n, cutoff)).alias(rule) for n, rule in enumerate(RULES)]
+    return own.join(safe, "group").where(spared).groupBy("stratum").agg(F.struct(*strictest).alias("cutoffs"))
 
 
 def verdict(m: Column, cutoffs: Column) -> Column:
@@ -150,6 +168,10 @@ def _labelled(measured: DataFrame, labels: DataFrame) -> DataFrame:
     return measured.join(marks, "doc_id").select("stratum", "measures", "quality")
 
 
+def _cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    return choose_cutoffs(_labelled(measured, labels), measured.select("stratum").distinct())
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """One row per document: doc_id, its measures, base_failed and kept.
 
@@ -160,7 +182,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
     """
     rows = docs.select("doc_id", "text", _stratum(stratum).alias("stratum"))
     measured = stored(with_measures(rows, "measures").drop("text"))
-    cutoffs = choose_cutoffs(_labelled(measured, labels))
+    cutoffs = _cutoffs(measured, labels)
     m = F.col("measures")
     return join_per_group(measured, cutoffs, "stratum", "left").select(
         "doc_id", *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
@@ -171,7 +193,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns and in place: texts are measured again, not shuffled."""
     rows = docs.select("doc_id", "text", _stratum(stratum).alias("stratum"))
-    cutoffs = choose_cutoffs(_labelled(stored(with_measures(rows, "measures").drop("text")), labels))
+    cutoffs = _cutoffs(stored(with_measures(rows, "measures").drop("text")), labels)
     name, part, limits = free_names(docs, "_measures", "_stratum", "_cutoffs")
     measured = with_measures(docs, name).withColumn(part, _stratum(stratum))
     limited = cutoffs.select(F.col("stratum").alias(part), F.col("cutoffs").alias(limits))

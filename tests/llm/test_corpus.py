@@ -139,6 +139,17 @@ def test_cutoffs_spare_good_documents(spark):
     assert kept == set(range(3000))
 
 
+def test_small_strata_get_cutoffs(spark):
+    rng = random.Random(14)
+    text = lambda lang, junk: _text(rng, 30).replace(" ", " # ") if junk else _text(rng, 30)
+    rows = [(lang, 1, False) for lang in "abcdefghij" for _ in range(400)] + [("big", 1, False)] * 700
+    rows += [("a", 0, True), ("big", 0, True), ("unlabelled", None, True), ("unlabelled", None, False)] * 5 + [("signs", 1, True)] * 10
+    data = [(i, text(lang, junk), lang, label) for i, (lang, label, junk) in enumerate(rows)]
+    df = spark.createDataFrame(data, "doc_id long, text string, lang string, quality int")
+    found = quality.quality_verdicts(df.drop("quality"), df.select("doc_id", "quality")).where("kept").collect()
+    assert {r.doc_id for r in found} == {i for i, (lang, _, junk) in enumerate(rows) if not junk or lang == "signs"}
+
+
 def test_mix_stays_within_one_block(spark, docs, nothing):
     rng = random.Random(2)
     df = spark.createDataFrame([(i, "x" * 100, rng.choice("aaab")) for i in range(2000)], "doc_id long, text string, source string")
