@@ -158,9 +158,10 @@ def top_k_binary(
 ) -> DataFrame:
     """Approximate top-k: rank by Hamming distance of random-hyperplane sign codes, then re-rank exactly.
 
-    Per query, the ``candidates`` (default ``20 * k``) items of the whole corpus with
-    the nearest codes are found, ties by item id, so the result does not depend on
-    partitions or batches. Only they are joined back to their vectors and ranked by
+    Per query, the ``candidates`` items of the whole corpus with the nearest codes are
+    found, ties by item id, so the result does not depend on partitions or batches.
+    By default they are ``k`` times the square root of the corpus size, ``20 * k`` at
+    least: in a larger corpus more items come between a query and its best ones. Only they are joined back to their vectors and ranked by
     the exact dot product. Queries are taken in blocks of about ``queries_per_block``.
     """
     spark = queries.sparkSession
@@ -170,7 +171,7 @@ def top_k_binary(
     n_q, dim = int(stats["n"]), int(stats["d"] or 0)
     if n_q == 0 or dim == 0:
         return _rank(spark.createDataFrame([], _HIT_SCHEMA), k, query_col, item_col)
-    keep = candidates or 20 * k
+    keep = candidates or k * max(20, math.isqrt(c.count()))
     planes = np.random.default_rng(seed).standard_normal((bits, dim))
     blocks = math.ceil(n_q / queries_per_block)
     found = []

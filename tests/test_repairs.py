@@ -38,6 +38,22 @@ def test_approximate_search_ignores_batches_and_partitions(spark):
     assert np.mean([r.score >= worst[r.question_id] - 1e-12 for r in one]) >= 0.9
 
 
+def test_approximate_search_keeps_its_recall_in_a_larger_corpus(spark):
+    rng = np.random.default_rng(0)
+    buckets = np.bincount(rng.integers(0, 64, 2999), 1 / np.arange(1, 3000), 64)  # word frequencies, hashed
+
+    def texts(n, words, name, kind):
+        mat = rng.multinomial(words, buckets / buckets.sum(), n).astype(float)
+        mat /= np.linalg.norm(mat, axis=1, keepdims=True)
+        ids = range(n) if kind == "long" else [f"c{i:05d}" for i in range(n)]
+        return spark.createDataFrame(list(zip(ids, mat.tolist())), f"{name} {kind}, embedding array<double>")
+
+    questions, chunks = texts(30, 10, "question_id", "long"), texts(40_000, 150, "chunk_id", "string").repartition(8)
+    worst = {r.question_id: r.score for r in search.top_k_exact(questions, chunks).where("rank = 5").collect()}
+    good = lambda **given: np.mean([r.score >= worst[r.question_id] - 1e-12 for r in search.top_k_binary(questions, chunks, **given).collect()])
+    assert good(candidates=100) < 0.9 <= good()
+
+
 def test_failed_write_keeps_the_old_table(spark):
     catalog.write_table(spark.range(3), "repairs.kept")
     broken = spark.range(5).withColumn("x", F.when(F.col("id") == 4, F.raise_error(F.lit("broken"))).cast("int"))
