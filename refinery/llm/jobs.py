@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import (exact_dedup, language, line_runs, mixing, packing, passages, quality, simhash, token_files,
-                          toxicity)
+from refinery.llm import (exact_dedup, language, lexical_search, line_runs, mixing, packing, passages, quality, simhash,
+                          token_counts, token_files, toxicity)
 from refinery.llm.rows import ROW_KEYS, stored
 from refinery.session import shared_root
 
@@ -80,3 +80,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     marks = labels(spark, root).where(F.col("doc_id").isNotNull() & ~language.held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     return toxicity.score_toxicity(docs, toxicity.train(docs.select("doc_id", "text").join(marks, "doc_id")))
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The documents closest in wording to every item of the stored ``benchmark`` (item_id, text)."""
+    return lexical_search.top_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """The number of tokens of every document, and whether it is over 4096."""
+    return token_counts.token_counts(documents(spark, root))
