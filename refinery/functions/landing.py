@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dataset file is named exactly dataset<ASCII digits>.csv (case-sensitive).
-DATASET_FILE_PATTERN = r"^dataset([0-9]+)\.csv$"
+DATASET_FILE_PATTERN = r"^dataset([0-9]+)\.csv\z"
 # Days after 2023 that still fall into four-digit years.
 LAST_DAY = 2_900_000
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from refinery.functions.random import uniform
 from refinery.functions.text import strip_ws
 from refinery.operators import chunks as chunking
-from refinery.operators import dedup, keywords, pages, search, vectors
+from refinery.operators import citations, dedup, keywords, pages, search, vectors
 from refinery.sources import catalog
 from refinery.session import path_exists, shared_root
 from refinery.sources.documents import read_document_folder, read_document_listing, read_questions
@@ -147,6 +147,16 @@ def bibliography_report(spark: SparkSession, root: str, folder: str = PAPER_FOLD
     return pages.bibliography_report_files(files)
 
 
+def citation_links(spark: SparkSession, root: str, database: str = DATABASE, folder: str = PAPER_FOLDER) -> DataFrame:
+    """Write the citation table: every bibliography entry with the work it cites and how many papers cite that work."""
+    files = _spread(classified_files(spark, root, folder), "path")
+    entries = citations.bibliography_entries(pages.cut_file_pages(files, ""))
+    return catalog.write_table(
+        citations.citation_links(entries), f"{database}.citations",
+        comment="Entries of the papers' bibliographies and the works they cite", quality="gold",
+    )
+
+
 def document_corpus_report(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:
     """Per file that decodes as UTF-8: total, kept and blank pages, words, chunks and characters."""
     return chunking.file_profile(classified_files(spark, root, folder))

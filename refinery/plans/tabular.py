@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from refinery.functions.landing import dataset_number
 from refinery.functions.text import is_blank
 from refinery.operators import faults, joins, layers, merge, regression
-from refinery.session import path_exists, shared_root, table_location
+from refinery.session import path_exists, shared_root, table_location, table_of_input
 from refinery.sources import catalog
 from refinery.sources.landing import (
     DATA_COLUMNS,
@@ -573,17 +573,17 @@ def dataset_csv_export(spark: SparkSession, root: str, folder: str | None = None
 
 
 def silver_upsert_by_person(
-    spark: SparkSession, root: str, database: str = DATABASE, table: str = "silver_by_person"
+    spark: SparkSession, root: str, database: str = DATABASE, table: str | None = None
 ) -> DataFrame:
     """Merge the cleaned deliveries into ``table``: one current row per person.
 
-    Every run adds to what ``table`` already holds, so unrelated deliveries need
-    a table of their own.
+    Every run adds to what ``table`` already holds. By default each ``root`` has a
+    table of its own, so unrelated deliveries never mix.
 
     The merged table is staged in the shared checkpoint folder before it
     replaces the stored one, because the merge reads the table it rewrites.
     """
-    name = f"{database}.{table}"
+    name = f"{database}.{table or table_of_input('silver_by_person', root)}"
     bronze = layers.bronze_records(landing(spark, root), keep=("landed_at", "source_file"))
     incoming = layers.silver_records(bronze, keep=("landed_at", "source_file"))
     existing = spark.table(name) if spark.catalog.tableExists(name) else None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; callers may pass their own builder instead.
@@ -53,6 +55,11 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{database}.db/{table}"
 
 
+def table_of_input(name: str, root: str) -> str:
+    """A table name of its own for each input folder, for tables that grow from run to run."""
+    return f"{name}_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store), checked from the driver."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
