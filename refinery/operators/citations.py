@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ ENTRY_MARK = rf"^{WHITESPACE_CLASS}*\[[0-9]+\]"
 MAX_DIFFERENCE = 0.1
 NEIGHBOURS = 4
 SORTED_CHARS = 60
+USUAL_LENGTHS = (128, 256, 512)
 
 
 def bibliography_entries(cut_pages: DataFrame) -> DataFrame:
@@ -41,17 +43,33 @@ def bibliography_entries(cut_pages: DataFrame) -> DataFrame:
                           strip_ws(F.regexp_replace("text", ENTRY_MARK, "")).alias("citation"))
 
 
-def _neighbours(batches):
-    """Pairs of different texts at most ``NEIGHBOURS`` places apart in the sorted list."""
-    recent = deque(maxlen=NEIGHBOURS)
-    for batch in batches:
-        pairs = []
-        for text in batch["text"].to_pylist():
-            if text not in recent:
-                pairs += [(min(text, other), max(text, other)) for other in recent]
-                recent.append(text)
-        pairs = list(set(pairs))
-        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], names=["a", "b"])
+def _letters(text: str) -> np.ndarray:
+    return np.bincount(np.frombuffer(text.encode("utf-32-le"), "<u4") % 64, minlength=64)
+
+
+def _neighbours(max_difference: float):
+    """Pairs of different texts at most ``NEIGHBOURS`` places apart in the sorted list that have similar letters.
+
+    Every letter that one text has more of than the other takes an edit.
+    """
+
+    def run(batches):
+        recent: deque[tuple[str, np.ndarray]] = deque(maxlen=NEIGHBOURS)
+        for batch in batches:
+            pairs = set()
+            for text in batch["text"].to_pylist():
+                if any(text == other for other, _ in recent):
+                    continue
+                letters = _letters(text)
+                for other, others in recent:
+                    more = letters - others
+                    if max(more[more > 0].sum(), -more[more < 0].sum()) <= max(len(text), len(other)) * max_difference + 1e-9:
+                        pairs.add((min(text, other), max(text, other)))
+                recent.append((text, letters))
+            pairs = sorted(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], names=["a", "b"])
+
+    return run
 
 
 def same_work(texts: DataFrame, max_difference: float = MAX_DIFFERENCE) -> DataFrame:
@@ -64,12 +82,14 @@ def same_work(texts: DataFrame, max_difference: float = MAX_DIFFERENCE) -> DataF
         "text", F.substring("text", F.col("start"), F.lit(SORTED_CHARS)).alias("from_word"))
     pairs = (
         listed.repartitionByRange("from_word").sortWithinPartitions("from_word", "text").select("text")
-        .mapInArrow(_neighbours, "a string, b string").distinct()
+        .mapInArrow(_neighbours(max_difference), "a string, b string").distinct()
     )
     longer = F.greatest(F.length("a"), F.length("b"))
-    near = F.levenshtein("a", "b") <= F.floor(longer * F.lit(max_difference) + F.lit(1e-9))
-    close_in_length = F.abs(F.length("a") - F.length("b")) <= longer * max_difference + 1e-9
-    linked = connected_components(pairs.where(close_in_length & near))
+    distance = F.levenshtein("a", "b")
+    for length in reversed(USUAL_LENGTHS):  # a distance that is only of interest up to a limit takes less time
+        distance = F.when(longer <= length, F.levenshtein("a", "b", int(length * max_difference) + 1)).otherwise(distance)
+    near = distance.between(0, F.floor(longer * F.lit(max_difference) + F.lit(1e-9)))
+    linked = connected_components(pairs.where(near))
     return texts.join(linked.withColumnRenamed("node", "text"), "text", "left").select(
         "text", F.coalesce("component", "text").alias("work_text"))
 

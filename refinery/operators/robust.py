@@ -1,11 +1,11 @@
 """Grouped regression that faulty values barely move (Huber's loss), fitted in rounds over the stored rows.
 
 The loss is quadratic for small residuals and linear beyond, so a row with an impossible
-value pulls with bounded force. Each round reads the rows once and adds up, per dataset,
-the loss at the current coefficients and the matrices of the next step. A step takes the
-rows within the quadratic range as fixed (Newton); where that made the loss worse, the
-round goes back and reweights all rows instead, which never does. The coefficients
-reached are stored after every round.
+value pulls with bounded force. Each round reads the rows once and adds up, per dataset
+and for a few candidates, the loss and the matrices of the next step. The candidates are
+the best coefficients so far, a step that reweights all rows and never makes the loss
+worse, and steps of several lengths that take the rows within the quadratic range as
+fixed, which end near the optimum at once. The state is stored after every round.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.operators import regression
 from refinery.operators.joins import join_per_group
 from refinery.operators.layers import FEATURES, TARGET
 from refinery.session import shared_root
@@ -25,71 +26,65 @@ MAX_ROUNDS = 60
 # Done when the next step would lower the mean loss by less than this share (or this much).
 TOLERANCE = 1e-9
 
-_STATE = ("t int, n long, tried array<double>, best array<double>, loss double, slope array<double>, "
-          "reweighted array<double>, done boolean")
+# Lengths of the steps that take the quadratic range as fixed.
+STEPS = (1.0, 0.5, 0.2, 0.05)
 
+_WIDTH = len(FEATURES) + 1
+_STATE = "t int, n long, candidates array<array<double>>, best array<double>, loss double, done boolean"
 
-def _round(turn: float, first: bool):
-    """Per dataset, the task's sums at the coefficients tried: rows, loss, gradient, and both steps' matrices."""
+
+def _sums(x: np.ndarray, y: np.ndarray, beta: np.ndarray, scale: float, turn: float) -> np.ndarray:
+    """Loss, its downward slope, and the matrices of both kinds of step, over some rows of one dataset."""
+    r = (y - x @ beta) / scale
+    size = np.abs(r)
+    weight = np.minimum(1, turn / np.maximum(size, turn))
+    inside = x[size <= turn]
+    loss = np.where(size <= turn, r * r / 2, turn * size - turn * turn / 2).sum()
+    return np.concatenate([[len(r), loss], x.T @ (weight * r) / scale, (inside.T @ inside).ravel() / scale**2,
+                           (x.T @ (weight[:, None] * x)).ravel() / scale**2])
+
+
+def _round(turn: float):
+    """Per dataset, the task's sums for each candidate."""
 
     def run(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             t = batch["t"].to_numpy()
-            values = np.column_stack([batch[c].to_numpy() for c in (*FEATURES, TARGET)])
-            tried = batch["tried"]
-            order = np.argsort(t, kind="stable")
-            cuts = [0, *(np.flatnonzero(np.diff(t[order])) + 1).tolist(), len(t)]
-            for start, end in zip(cuts, cuts[1:]):
-                if start == end:
-                    continue
-                rows = order[start:end]
-                x = np.column_stack([np.ones(len(rows)), values[rows, :-1]])
-                scale = np.sqrt(float(t[rows[0]]))
-                r = (values[rows, -1] - x @ np.array(tried[int(rows[0])].as_py())) / scale
-                size = np.abs(r)
-                inside = np.ones(len(r), bool) if first else size <= turn
-                weight = np.ones(len(r)) if first else np.minimum(1, turn / np.maximum(size, turn))
-                loss = np.where(size <= turn, r * r / 2, turn * size - turn * turn / 2).sum()
-                found = np.concatenate([
-                    [len(r), loss], x.T @ (weight * r) / scale,
-                    (x[inside].T @ x[inside]).ravel() / scale**2, (x.T @ (weight[:, None] * x)).ravel() / scale**2])
-                key = int(t[rows[0]])
-                sums[key] = sums.get(key, 0) + found
+            values = np.column_stack([np.ones(len(t)), *[batch[c].to_numpy() for c in (*FEATURES, TARGET)]])
+            for number in np.unique(t).tolist():
+                at = np.flatnonzero(t == number)
+                x, y = values[at, :-1], values[at, -1]
+                found = np.stack([_sums(x, y, np.array(c), number**0.5, turn) for c in batch["candidates"][int(at[0])].as_py()])
+                sums[number] = sums.get(number, 0) + found
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
+            [pa.array(list(sums), pa.int32()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.list_(pa.float64())))],
             names=["t", "sums"])
 
     return run
 
 
-def _solve(matrix: np.ndarray, slope: np.ndarray) -> np.ndarray:
+def _step(matrix: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """The step for a symmetric matrix; collinear features share it."""
+    matrix = matrix.reshape(_WIDTH, _WIDTH)
     size = np.sqrt(np.maximum(np.diag(matrix), 1e-300))
     return np.linalg.lstsq(matrix / np.outer(size, size), slope / size, rcond=1e-12)[0] / size
 
 
-def _next(first: bool):
-    width = len(FEATURES) + 1
-
-    def run(parts: pd.DataFrame) -> pd.DataFrame:
-        last = parts.iloc[0]
-        total = np.sum([np.array(s) for s in parts["sums"]], axis=0)
-        n, loss, slope = int(total[0]), total[1] / total[0], total[2:2 + width]
-        inside, reweighted = total[2 + width:].reshape(2, width, width)
-        best = np.array(last["tried"])
-        if not first and not np.isnan(last["loss"]) and loss > last["loss"]:
-            best, loss = np.array(last["best"]), last["loss"]
-            slope, step = np.array(last["slope"]), np.array(last["reweighted"])
-            reweighted_step, gain = step, np.inf
-        else:
-            step, reweighted_step = _solve(inside, slope), _solve(reweighted, slope)
-            gain = max(slope @ step, slope @ reweighted_step) / n
-        done = not first and gain <= TOLERANCE * (1 + loss)
-        row = (int(last["t"]), n, (best + step).tolist(), best.tolist(), None if first else loss, slope.tolist(), reweighted_step.tolist(), done)
-        return pd.DataFrame([row], columns=[c.split()[0] for c in _STATE.split(", ")])
+def next_candidates(candidates: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, bool]:
+    """The best candidate's coefficients and mean loss, the candidates from there, and whether that is needless."""
+    chosen = int(np.argmin(sums[:, 1]))
+    best, (n, loss), slope = candidates[chosen], sums[chosen, :2], sums[chosen, 2:2 + _WIDTH]
+    fixed, reweighted = (_step(m, slope) for m in np.split(sums[chosen, 2 + _WIDTH:], 2))
+    gain = max(slope @ fixed, slope @ reweighted) / n
+    return best, np.stack([best, best + reweighted, *[best + s * fixed for s in STEPS]]), loss / n, gain <= TOLERANCE * (1 + loss / n)
 
-    return run
+
+def _next(parts: pd.DataFrame) -> pd.DataFrame:
+    total = np.sum([np.stack(s) for s in parts["sums"]], axis=0)
+    best, candidates, loss, done = next_candidates(np.stack(parts["candidates"].iloc[0]), total)
+    row = (int(parts["t"].iloc[0]), int(total[0, 0]), candidates.tolist(), best.tolist(), loss, bool(done))
+    return pd.DataFrame([row], columns=["t", "n", "candidates", "best", "loss", "done"])
 
 
 def robust_fits(rows: DataFrame, turn: float = TURN) -> DataFrame:
@@ -99,18 +94,17 @@ def robust_fits(rows: DataFrame, turn: float = TURN) -> DataFrame:
     """
     shared_root(rows.sparkSession)
     rows = rows.select("t", *FEATURES, TARGET).checkpoint()
-    start = F.array_repeat(F.lit(0.0), len(FEATURES) + 1)
-    state = rows.select("t").distinct().select("t", F.lit(0).cast("long").alias("n"), start.alias("tried"), start.alias("best"),
-                                               F.lit(None).cast("double").alias("loss"), start.alias("slope"), start.alias("reweighted"),
-                                               F.lit(False).alias("done")).checkpoint()
-    finished = state.limit(0)
-    for number in range(MAX_ROUNDS):
+    start = regression.grouped_ols(rows).select(
+        "t", F.array(F.concat(F.array("intercept"), "coefficients")).alias("candidates"))
+    state = start.checkpoint()
+    finished = state.sparkSession.createDataFrame([], _STATE)
+    for _ in range(MAX_ROUNDS):
         datasets = state.count()
         if datasets == 0:
             break
-        at = join_per_group(rows, state.select("t", "tried"), "t", rows=datasets)
-        sums = at.mapInArrow(_round(turn, number == 0), "t int, sums array<double>")
-        state = sums.join(state, "t").groupBy("t").applyInPandas(_next(number == 0), _STATE).checkpoint()
+        at = join_per_group(rows, state.select("t", "candidates"), "t", rows=datasets)
+        sums = at.mapInArrow(_round(turn), "t int, sums array<array<double>>")
+        state = sums.join(state.select("t", "candidates"), "t").groupBy("t").applyInPandas(_next, _STATE).checkpoint()
         finished = finished.unionByName(state.where("done"))
         state = state.where("not done")
-    return finished.unionByName(state).select("t", "n", "best", "loss")
+    return finished.unionByName(state, allowMissingColumns=True).select("t", "n", "best", "loss")

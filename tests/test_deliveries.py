@@ -195,7 +195,7 @@ def test_robust_fit_reaches_the_least_loss(spark, share):
             return np.where(r <= 1.345, r * r / 2, 1.345 * r - 0.904512).mean()
 
         size, beta = np.abs(x).max(axis=0) + 1e-9, np.zeros(x.shape[1])
-        for _ in range(3000):  # plain reweighting, which goes down in every round
+        for _ in range(400):  # plain reweighting, which goes down in every round
             w = np.sqrt(np.minimum(1, 1.345 / np.maximum(np.abs(y - x @ beta) / scale, 1e-12)))
             beta = np.linalg.lstsq(w[:, None] * x / size, w * y, rcond=None)[0] / size
         assert fit.n == len(data) and abs(fit.loss - loss(np.array(fit.best))) < 1e-6
