@@ -39,7 +39,9 @@ class _Pieces(dict):
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
+    """Encodes texts to little-endian unsigned 32-bit ids, without adding special tokens.
+
+    The strings of special tokens inside a text get their ids, as is the library's default.
 
     A byte-level vocabulary first cuts a text into words, numbers, signs and white
     space, and never merges across the cuts. Plain texts are cut here, each piece is
@@ -50,7 +52,8 @@ class TextEncoder:
 
     def __init__(self, folder: str | None = None, file: str = VOCABULARY, remembered: int = 400_000):
         self._tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
-        self._tokenizer.encode_special_tokens = True
+        marks = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._has_marks = re.compile("|".join(marks)).search if marks else lambda text: None
         split = self._tokenizer.pre_tokenizer
         self._by_piece = isinstance(split, ByteLevel) and not split.add_prefix_space and self._tokenizer.normalizer is None
         self._model, self._letters = self._tokenizer.model, _byte_letters()
@@ -65,7 +68,7 @@ class TextEncoder:
         return array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if not self._by_piece or not _PLAIN(text):
+        if not self._by_piece or not _PLAIN(text) or self._has_marks(text):
             return self.encode_whole(text)
         if len(self._known) > self._remembered:
             self._known.clear()
