@@ -63,11 +63,20 @@ def _earliest_deadlines(quotas: Column) -> Column:
 def schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
     """Per source: its share of the period, the period's length, and its slots in one period.
 
-    Weights are rounded to whole slots, at least one per source.
+    Weights are rounded to whole slots, at least one per source. Of all lengths from
+    half of ``period`` to ``period``, the one where rounding changes the weights least
+    is taken, so thirds, for example, stay exact however long the mix is.
     """
     whole = weights.agg(F.array_sort(F.collect_list(F.struct("source_key", "weight"))).alias("s"), F.sum("weight").alias("total"))
-    quotas = whole.select("s", F.transform("s", lambda x: F.greatest(
-        F.lit(1).cast("long"), F.round(x["weight"] / F.col("total") * period).cast("long"))).alias("quotas"))
+    shares = whole.select("s", F.transform("s", lambda x: x["weight"] / F.col("total")).alias("shares"))
+
+    def rounding(length: Column) -> Column:
+        return F.array_max(F.transform("shares", lambda w: F.abs(F.greatest(F.lit(1.0), F.round(w * length)) / length - w)))
+
+    best = F.array_min(F.transform(F.sequence(F.lit(period), F.lit((period + 1) // 2)), lambda length: F.struct(
+        F.round(rounding(length), 12).alias("off"), (-length).alias("length"))))
+    quotas = shares.withColumn("length", -best["length"]).select("s", F.transform("shares", lambda w: F.greatest(
+        F.lit(1).cast("long"), F.round(w * F.col("length")).cast("long"))).alias("quotas"))
     slots = quotas.where(F.size("s") > 0).select("s", "quotas", _earliest_deadlines(F.col("quotas")).alias("slots"))
     return slots.select("slots", F.posexplode("s").alias("i", "x"), F.get("quotas", F.col("i")).alias("quota")).select(
         "x.source_key", "quota", F.size("slots").cast("long").alias("period"),
