@@ -115,6 +115,11 @@ def choose_cutoffs(labelled: DataFrame, strata: DataFrame, max_false_rejection:
                    error: float = ERROR) -> DataFrame:
     """Per stratum of ``strata``, a struct of one cutoff per rule; null where no cutoff is proven safe.
 
+    A stratum with enough good labelled documents has a bound of its own. Smaller ones
+    share a bound that holds for all of them together, and skip cutoffs that reject too
+    many of their own good documents. A stratum without good labelled documents gets no
+    cutoffs: nothing is known about what is normal there.
+
     ``labelled`` has the columns stratum, measures and quality (1: good).
     """
     def needed(groups: Column) -> Column:
@@ -143,7 +148,7 @@ def choose_cutoffs(labelled: DataFrame, strata: DataFrame, max_false_rejection:
         F.col("rejected") < max_false_rejection * F.col("good"),
         _at_most(F.col("rejected"), F.col("good"), max_false_rejection) <= error / (F.col("groups") * len(RULES)),
     )).select("group", "i")
-    own = strata.join(counts, "stratum", "left").withColumn("group", F.when(F.col("alone"), F.col("stratum")).otherwise(common))
+    own = strata.join(counts, "stratum").withColumn("group", F.when(F.col("alone"), F.col("stratum")).otherwise(common))
     spared = F.coalesce(F.get("rejected", F.col("i")) <= max_false_rejection * F.col("good"), F.lit(True))
     cutoff = F.get(F.array(*map(F.lit, CUTOFFS)), F.col("i") % len(CUTOFFS))
     strictest = [F.min(F.when(F.floor(F.col("i") / len(CUTOFFS)) == n, cutoff)).alias(rule) for n, rule in enumerate(RULES)]

@@ -147,7 +147,7 @@ def test_small_strata_get_cutoffs(spark):
     data = [(i, text(lang, junk), lang, label) for i, (lang, label, junk) in enumerate(rows)]
     df = spark.createDataFrame(data, "doc_id long, text string, lang string, quality int")
     found = quality.quality_verdicts(df.drop("quality"), df.select("doc_id", "quality")).where("kept").collect()
-    assert {r.doc_id for r in found} == {i for i, (lang, _, junk) in enumerate(rows) if not junk or lang == "signs"}
+    assert {r.doc_id for r in found} == {i for i, (lang, _, junk) in enumerate(rows) if not junk or lang in ("signs", "unlabelled")}
 
 
 def test_mix_stays_within_one_block(spark, docs, nothing):
