@@ -1,7 +1,7 @@
 """Runs of lines repeated from earlier in the corpus.
 
 A run is any number of neighbouring lines, one included, with two words or more
-in all. Only lines that hold a word count. A line is deleted when it is part
+in all. In scripts without spaces between words, every letter counts as a word. Only lines that hold a word count. A line is deleted when it is part
 of a run that also stands, line for line, at an earlier place.
 
 Every such run is made up of short pieces: single lines of several words, and
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from refinery.llm.rows import ROW_KEYS, free_names, row_keys, stored
 
 _HAS_WORD = r"[^\x20\x09-\x0D]"
-_HAS_WORDS = r"[^\x20\x09-\x0D][\x20\x09-\x0D]+[^\x20\x09-\x0D]"
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+_HAS_WORDS = rf"[^\x20\x09-\x0D][\x20\x09-\x0D]+[^\x20\x09-\x0D]|{_UNSPACED}.*{_UNSPACED}"
+_SPACES = " \t\n\x0b\f\r"
 
 
 def _numbered_lines(text: Column) -> Column:
@@ -31,7 +33,7 @@ def _numbered_lines(text: Column) -> Column:
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda line, i: F.struct(i.alias("line"), line.alias("text")))
     kept = F.filter(lines, lambda x: x["text"].rlike(_HAS_WORD))
     return F.transform(kept, lambda x: F.struct(
-        x["line"].alias("line"), F.xxhash64(F.trim(x["text"])).alias("hash"), x["text"].rlike(_HAS_WORDS).alias("long")))
+        x["line"].alias("line"), F.xxhash64(F.trim(x["text"], F.lit(_SPACES))).alias("hash"), x["text"].rlike(_HAS_WORDS).alias("long")))
 
 
 def _pieces(lines: Column) -> Column:
@@ -73,9 +75,13 @@ def without_repeated_runs(docs: DataFrame) -> DataFrame:
     """
     a, b, lines = free_names(docs, *ROW_KEYS, "deleted_lines")
     runs = repeated_runs(docs).select(F.col(ROW_KEYS[0]).alias(a), F.col(ROW_KEYS[1]).alias(b), F.col("lines").alias(lines))
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(F.col(lines), i))
+    keyed = docs.select("*", *[k.alias(n) for k, n in zip(row_keys(), (a, b))]).withColumn("text", F.split("text", "\n", -1))
+    # The stretches between deleted lines, each cut out of the text's lines once.
+    after = F.concat(F.array(F.lit(0)), F.transform(lines, lambda i: i + 1))
+    before = F.concat(F.col(lines), F.array(F.size("text")))
+    kept = F.flatten(F.zip_with(after, before, lambda i, j: F.slice("text", i + 1, j - i)))
     return (
-        docs.select("*", *[k.alias(n) for k, n in zip(row_keys(), (a, b))]).join(runs, [a, b], "left")
-        .withColumn("text", F.when(F.col(lines).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        keyed.join(runs, [a, b], "left")
+        .withColumn("text", F.array_join(F.when(F.col(lines).isNull(), F.col("text")).otherwise(kept), "\n"))
         .select(*[F.col(f"`{c}`") for c in docs.columns], F.coalesce(lines, F.array().cast("array<int>")).alias(lines))
     )
