@@ -6,6 +6,9 @@ and the occurrence in the document with the smallest doc_id stays. A single
 repeated sentence may be chance or a common phrase; a run of neighbouring
 repeated sentences with at least ``MIN_WORDS`` words is a copied passage and is
 removed. Offsets always refer to the original text.
+
+In scripts without spaces between words, every letter counts as a word, and a space
+after Thai, Lao, Khmer or Burmese letters ends a sentence, as it does there.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from pyspark.sql import functions as F
 from refinery.llm.rows import ROW_KEYS, free_names, row_keys
 
 MIN_WORDS = 30
-_SENTENCES = re.compile(r"[^.!?\n]+").finditer
+_SENTENCES = re.compile(r"(?:[^.!?。！？\n ]|(?<![\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF]) )+").finditer
+# Han, kana, Thai, Lao, Burmese and Khmer letters.
+_UNSPACED = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\U00020000-\U0003FFFF]")
 _LAST = (1 << 63) - 1  # rank of rows without a doc_id
 _UNITS = "rank long, row_key_a long, row_key_b long, position int, first int, last int, words int, again boolean, digest_a long, digest_b long"
 
@@ -39,7 +44,8 @@ def _units(batches):
                     if words:
                         digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
                         owner.append(i)
-                        rows.append((position, unit.start(), unit.end(), len(words), digest in seen))
+                        length = len(words) if unit[0].isascii() else max(len(words), len(_UNSPACED.findall(unit[0])))
+                        rows.append((position, unit.start(), unit.end(), length, digest in seen))
                         digests.append(digest)
                         seen.add(digest)
                         position += 1

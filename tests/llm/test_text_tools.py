@@ -11,9 +11,10 @@ from collections import Counter, defaultdict
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from refinery.llm import conversation_trie as trie
-from refinery.llm import lexical_search, token_counts
+from refinery.llm import lexical_search, line_runs, mixing, passages, quality, token_counts, tokens
 
 DOCS = "doc_id long, text string, rank int, n_tokens string"
 PARTS = ["a", "ab", "the", " ", "  ", " " * 17, "\n", "1", "23", "é", "日本", "▁", "😀", "‍", "\t", "ing", "-", "==", "****", "ция", "<s>", "\x00"]
@@ -143,3 +144,53 @@ def test_conversation_tree_of_odd_tables(spark):
     long_chat = [(c, t, "user", f"turn {t}", None) for c in (1, 2) for t in range(3000)]
     found = trie.conversation_trie(spark.createDataFrame(long_chat, TURNS))
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(_tree(long_chat), key=repr)
+
+
+DOCUMENTS = "doc_id long, text string, source string"
+
+
+def test_repeated_lines_in_every_script(spark):
+    """Made-up lines: Windows line ends, tabs, Chinese without spaces, single words, and one document of 100,000 lines."""
+    lines = ["one line of words", "alone", "这一行会重复出现", "last line here"]
+    texts = ["\n".join(lines), "\r\n".join(["new text", lines[0] + "\t", lines[2], "other"]), "alone\nnot the same", "\n".join(f"number {i}" for i in range(100_000)),
+             "\n".join(["fresh start", *(f"number {i}" for i in range(50_000, 100_000))])]
+    found = line_runs.without_repeated_runs(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCUMENTS))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert [len(rows[i].deleted_lines) for i in range(5)] == [0, 2, 0, 0, 50_000]
+    assert (rows[1].text, rows[4].text, rows[2].text) == ("new text\r\nother", "fresh start", texts[2])
+
+
+@pytest.mark.parametrize("shared", ["这是一段被抄袭的很长的文字用来测试没有空格的语言是否也能找到重复的段落。" * 3, "ข้อความนี้ถูกคัดลอกมาจากเอกสารอื่น " * 4])
+def test_copied_passages_without_spaces(spark, shared):
+    texts = ["开头。" + shared + "\nend", "another text. " + shared + "\nmore of it", "nothing shared here"]
+    found = passages.repeated_passages(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCUMENTS)).collect()
+    assert {r.doc_id for r in found} >= {1} and all(r.first_doc_id == 0 for r in found if r.doc_id == 1)
+
+
+def test_thirds_stay_exact_in_a_long_mix(spark):
+    weights = spark.createDataFrame([("=a", 1.0), ("=b", 2.0)], "source_key string, weight double")
+    rows = {r.source_key: r for r in mixing.schedule(weights).collect()}
+    assert rows["=a"].quota * 3 == rows["=a"].period == rows["=b"].period
+    for source, share in (("=a", 1 / 3), ("=b", 2 / 3)):
+        r = rows[source]
+        slots = [turn * r.period + s for turn in range(45_000 // r.period + 1) for s in r.starts]
+        assert all(abs(share * slot - k) < 1 + 1e-9 for k, slot in enumerate(slots))
+
+
+def test_ids_equal_an_untouched_tokenizer():
+    """Special strings inside a text, made up for the test."""
+    plain, encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY)), tokens.TextEncoder()
+    for text in ("<|endoftext|> x", "a<|endoftext|><|endoftext|>", "<|endoftext", "plain words é", "日本 <|endoftext|>"):
+        assert list(memoryview(encoder(text)).cast("I")) == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_strata_without_labels_have_no_cutoffs(spark):
+    """A made-up language without labels, whose good texts are full of signs, next to a well labelled one."""
+    usual = [(i, " ".join(f"w{i}x{j}" for j in range(30)) + (" ###" * 30 if i % 3 == 0 else ""), "en") for i in range(1500)]
+    unusual = [(5000 + i, " ".join(f"u{i}x{j} ###" for j in range(30)), "xx") for i in range(40)]
+    labels = [(i, int(i % 3 != 0)) for i in range(1500)]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(usual + unusual, "doc_id long, text string, lang string"),
+                                        spark.createDataFrame(labels, "doc_id long, quality int"))
+    kept = {r.doc_id: r.kept for r in verdicts.where("not base_failed").collect()}
+    assert all(kept[i] for i in kept if i >= 5000)
+    assert not any(kept[i] for i in kept if i < 1500 and i % 3 == 0)
