@@ -8,12 +8,14 @@ the corpus:
    length is rounded up to the longest of its group;
 2. for these few sizes, a linear program over configurations (which sizes share
    a sequence) is solved by column generation and rounded down;
-3. the actual pieces take the places of their group's size, all but the
-   shortest place of each configuration, which is left open so that rounding
-   wastes nothing;
+3. the actual pieces take the places of their group's size; of three places or
+   more the shortest stays open, so that rounding wastes little;
 4. the remaining long pieces and all short ones go, longest first, where they
    fit best.
 
+Where rounding costs more than the configurations save, best fit alone needs
+fewer sequences, and that plan is taken.
+
 The plan says, for ranges of ranks among the pieces of one length, where they go.
 Pieces are ranked on the cluster and look up their range.
 
@@ -36,8 +38,10 @@ from refinery.operators.joins import join_per_group
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-GROUPS = 32
-SMALL = 3  # lengths up to 1/SMALL of a sequence are small
+GROUPS = 64
+SMALL = 6  # lengths up to 1/SMALL of a sequence are small
+FILLED = 0.85  # share of each configuration that is filled as planned; the rest leaves best fit a choice of lengths
+STRETCH_GROUPS = 16  # for the many short stretches of an ordered packing
 STRETCH_TOKENS = 1 << 20
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -150,6 +154,16 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, grou
     Pieces of ``length`` from the first rank on, up to the next row's, go one by
     one into the sequences from the first one on, each at ``offset``.
     """
+    plans = [fill_configurations(counts, capacity, groups), _Plan(capacity)]
+    for plan in plans:
+        for s in sorted(counts, reverse=True):
+            plan.best_fit(s, counts[s] - plan.placed.get(s, 0))
+    best = min(plans, key=lambda plan: plan.sequences)
+    return np.array(sorted(best.rows), dtype=np.int64).reshape(-1, 4), best.sequences
+
+
+def fill_configurations(counts: dict[int, int], capacity: int, groups: int) -> _Plan:
+    """A plan with the long pieces that take places of configurations."""
     plan = _Plan(capacity)
     long = sorted((s for s in counts if capacity > s > capacity / SMALL), reverse=True)
     total = sum(counts[s] for s in long)
@@ -175,9 +189,9 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, grou
             demand[i] += sum(n for _, n in group)
             queues[i].extend(group)
         for pattern, times in zip(*configurations(sizes, demand, capacity)):
-            left = int(times)
+            left = int(times * FILLED)
             slots = [i for i, n in enumerate(pattern) for _ in range(n)]
-            slots = slots[1:] or slots  # the shortest place stays open for the best fit
+            slots = slots[1:] if len(slots) > 2 else slots  # the shortest place stays open for the best fit
             while left:
                 # The next pieces of each size, for as many sequences as they all last.
                 heads, wanted = [queues[i][0] for i in slots], {}
@@ -203,9 +217,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, grou
                     room -= h[0]
                 plan.leave(first, run, room)
                 left -= run
-    for s in sorted(counts, reverse=True):
-        plan.best_fit(s, counts[s] - plan.placed.get(s, 0))
-    return np.array(sorted(plan.rows), dtype=np.int64).reshape(-1, 4), plan.sequences
+    return plan
 
 
 def _places(plan: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -254,7 +266,7 @@ def _packed_stretch(capacity: int):
         pieces = pieces.sort_by([("length", "ascending"), ("ids_crc32", "ascending"), ("at", "ascending")])
         length, at = (pieces.column(c).to_numpy() for c in ("length", "at"))
         sizes, first, counts = np.unique(length, return_index=True, return_counts=True)
-        plan, used = plan_sequences(dict(zip(sizes.tolist(), counts.tolist())), capacity)
+        plan, used = plan_sequences(dict(zip(sizes.tolist(), counts.tolist())), capacity, STRETCH_GROUPS)
         sequence, offset = _places(plan, length, np.arange(len(length)) - np.repeat(first, counts))
         leading = np.flatnonzero(offset == 0)
         number = np.empty(used, np.int64)
