@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators import history, layers, summaries
+from refinery.operators import clustering, history, layers, summaries
 from refinery.plans.tabular import DATABASE, landing
 from refinery.session import table_of_input
 from refinery.sources import catalog
@@ -68,3 +68,13 @@ def retention_cube(spark: SparkSession, root: str) -> DataFrame:
     return totals.where("n_bronze > 0").select(
         F.when(F.col("level") == "", F.lit("all")).otherwise(F.col("level")).alias("level"), *CUBE, "n_bronze", "n_silver",
         F.bround(100.0 * F.col("n_silver") / F.col("n_bronze"), 2).alias("pct_silver"))
+
+
+def clustered_gold(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
+    """Store all gold rows so that filters on Age and filters on TotalMoney both skip files; list the files."""
+    gold = layers.gold_from_accepted(layers.accepted_rows(landing(spark, root)))
+    stored = catalog.write_table(
+        clustering.clustered_by(gold, "Age", "TotalMoney"), f"{database}.gold_clustered",
+        comment="All gold rows in files by ranges of Age and TotalMoney", quality="gold",
+    )
+    return clustering.file_ranges(stored, {"Age": "age", "TotalMoney": "money"})

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from refinery.operators import bootstrap, citations, history, layers, robust, summaries
+from refinery.operators import bootstrap, citations, clustering, history, layers, robust, summaries
 from refinery.operators.components import connected_components
 from refinery.plans import deliveries, modelling, tabular
 from tests.conftest import bag
@@ -135,6 +135,28 @@ def test_every_level_equals_its_own_grouping(spark, data_dir):
         assert (r.n_bronze, r.n_silver) == (n, silver) and abs(r.pct_silver - 100 * silver / n) <= 0.005001
 
 
+# ── clustered storage ───────────────────────────────────────────────────────
+
+
+def test_filters_on_either_column_skip_files(spark, tmp_path):
+    """Invented rows with correlated columns, a third of them with one common value, and repeated rows."""
+    rng = random.Random(7)
+    values = [(40.0 if i % 3 == 0 else float(rng.randint(18, 69)), rng.random() * 1000) for i in range(6000)]
+    values = [(a, m + 15 * a, i // 2) for i, (a, m) in enumerate(values)] + [(18.0, 300.0, 1)] * 40
+    rows = spark.createDataFrame(values, "age double, money double, other int")
+    clustering.clustered_by(rows, "age", "money").write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert bag(stored.collect()) == bag(values)
+    files = clustering.file_ranges(stored, {"age": "a", "money": "m"}).collect()
+    assert len(files) >= 64 and max(f.rows for f in files) <= 2 * len(values) / len(files)
+    for column, low, high in ((0, "a_min", "a_max"), (1, "m_min", "m_max")):
+        ordered = sorted(v[column] for v in values)
+        for start in range(0, len(ordered) - 600, 50):
+            a, b = ordered[start], ordered[start + 590]
+            if sum(a <= v <= b for v in ordered) <= len(ordered) / 10:
+                assert sum(f[low] <= b and f[high] >= a for f in files) <= 0.6 * len(files)
+
+
 # ── regressions ─────────────────────────────────────────────────────────────
 
 
