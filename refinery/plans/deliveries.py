@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators import clustering, history, layers, summaries
+from refinery.operators import clustering, dependencies, drift, history, layers, summaries
 from refinery.plans.tabular import DATABASE, landing
 from refinery.session import table_of_input
 from refinery.sources import catalog
+from refinery.sources.landing import DATA_COLUMNS
 
 CUBE = ("t", "Edu", "Sex", "month")
 
@@ -78,3 +79,14 @@ def clustered_gold(spark: SparkSession, root: str, database: str = DATABASE) ->
         comment="All gold rows in files by ranges of Age and TotalMoney", quality="gold",
     )
     return clustering.file_ranges(stored, {"Age": "age", "TotalMoney": "money"})
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Every minimal set of raw columns that determines another raw column, over all dataset files."""
+    return dependencies.column_dependencies(layers.accepted_rows(landing(spark, root)), DATA_COLUMNS)
+
+
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and raw numeric column: how far its distribution moved from the dataset before."""
+    return drift.distribution_drift(layers.accepted_rows(landing(spark, root)), layers.NUMERIC_COLUMNS).select(
+        "t", "column", "previous_t", "n", "n_previous", "distance", "drifted")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from refinery.functions.random import uniform
 from refinery.functions.text import strip_ws
 from refinery.operators import chunks as chunking
-from refinery.operators import citations, dedup, keywords, pages, search, vectors
+from refinery.operators import citations, dedup, keywords, pages, search, segments, vectors
 from refinery.sources import catalog
 from refinery.session import path_exists, shared_root
 from refinery.sources.documents import read_document_folder, read_document_listing, read_questions
@@ -157,6 +157,11 @@ def citation_links(spark: SparkSession, root: str, database: str = DATABASE, fol
     )
 
 
+def topic_segments(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:
+    """Papers without their bibliographies, cut into passages where the subject changes."""
+    return segments.topic_segments(strip_bibliography(spark, root, folder))
+
+
 def document_corpus_report(spark: SparkSession, root: str, folder: str = PAPER_FOLDER) -> DataFrame:
     """Per file that decodes as UTF-8: total, kept and blank pages, words, chunks and characters."""
     return chunking.file_profile(classified_files(spark, root, folder))
