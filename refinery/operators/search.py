@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from refinery.operators.vectors import dot
+from refinery.session import shared_root
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 ITEMS_PER_BLOCK = 50_000
@@ -161,8 +162,10 @@ def top_k_binary(
     Per query, the ``candidates`` items of the whole corpus with the nearest codes are
     found, ties by item id, so the result does not depend on partitions or batches.
     By default they are ``k`` times the square root of the corpus size, ``20 * k`` at
-    least: in a larger corpus more items come between a query and its best ones. Only they are joined back to their vectors and ranked by
-    the exact dot product. Queries are taken in blocks of about ``queries_per_block``.
+    least: in a larger corpus more items come between a query and its best ones. A first pass
+    over the codes counts the items at each distance, which tells how near a candidate must
+    be; only items that near leave their partitions. They are joined back to their vectors and
+    ranked by the exact dot product. Queries are taken in blocks of about ``queries_per_block``.
     """
     spark = queries.sparkSession
     q = queries.select(F.col(query_col).cast("long").alias("qid"), F.col(vec).alias("v"))
@@ -171,15 +174,17 @@ def top_k_binary(
     n_q, dim = int(stats["n"]), int(stats["d"] or 0)
     if n_q == 0 or dim == 0:
         return _rank(spark.createDataFrame([], _HIT_SCHEMA), k, query_col, item_col)
-    keep = candidates or k * max(20, math.isqrt(c.count()))
-    planes = np.random.default_rng(seed).standard_normal((bits, dim))
+    shared_root(spark)
+    planes = spark.sparkContext.broadcast(np.random.default_rng(seed).standard_normal((bits, dim)))
+    codes = c.mapInPandas(_code_rows(planes), "item string, code binary").checkpoint()
+    keep = candidates or k * max(20, math.isqrt(codes.count()))
     blocks = math.ceil(n_q / queries_per_block)
     found = []
     for block in range(blocks):
         local = q.where(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == block).toPandas()
         if len(local):
-            shared = spark.sparkContext.broadcast((local["qid"].to_numpy(), _sign_codes(_matrix(local["v"]), planes), planes))
-            found.append(c.mapInPandas(_nearest_codes(shared, keep), "qid long, item string, distance long"))
+            ids, asked = local["qid"].to_numpy(), _sign_codes(_matrix(local["v"]), planes.value)
+            found.append(near_items(codes, ids, asked, keep))
     near = Window.partitionBy("qid").orderBy("distance", "item")
     cand = reduce(DataFrame.unionByName, found).withColumn("n", F.row_number().over(near)).where(F.col("n") <= keep)
     cand = cand.select("qid", "item")
@@ -191,25 +196,59 @@ def top_k_binary(
     return _rank(scored, k, query_col, item_col)
 
 
-def _nearest_codes(shared, keep: int):
-    """Per partition and query, the ``keep`` items with the nearest codes."""
+def near_items(codes: DataFrame, ids: np.ndarray, asked: np.ndarray, keep: int) -> DataFrame:
+    """Per query (``ids`` and their codes ``asked``), the ``keep`` items (item, code) with the nearest codes, and a few ties."""
+    context = codes.sparkSession.sparkContext
+    counts = codes.mapInPandas(_distance_counts(context.broadcast((ids, asked))), "qid long, distance int, n long")
+    upto = Window.partitionBy("qid").orderBy("distance")
+    nearer = counts.groupBy("qid", "distance").agg(F.sum("n").alias("n")).withColumn("nearer", F.sum("n").over(upto) - F.col("n"))
+    limits = dict(nearer.where(F.col("nearer") < keep).groupBy("qid").agg(F.max("distance")).collect())
+    shared = context.broadcast((ids, asked, np.array([limits.get(int(i), -1) for i in ids])))
+    return codes.mapInPandas(_items_within(shared, keep), "qid long, item string, distance int")
+
+
+def _code_rows(planes):
+    """Each item with its sign code."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_ids, q_codes, planes = shared.value
-        items, codes = [], []
         for pdf in batches:
             if len(pdf):
-                items.append(pdf["item"].to_numpy())
-                codes.append(_sign_codes(_matrix(pdf["v"]), planes))
-        if not items:
-            return
-        names, mat = np.concatenate(items), np.concatenate(codes)
-        order = np.argsort(names, kind="stable")
-        names, mat = names[order], mat[order]
-        for qid, code in zip(q_ids, q_codes):
-            distance = np.bitwise_count(mat ^ code).sum(axis=1, dtype=np.int64)
-            place = distance * len(names) + np.arange(len(names))  # unique: distance, then item id
-            best = np.argpartition(place, keep)[:keep] if keep < len(names) else np.arange(len(names))
-            yield pd.DataFrame({"qid": int(qid), "item": names[best], "distance": distance[best]})
+                yield pd.DataFrame({"item": pdf["item"], "code": [c.tobytes() for c in _sign_codes(_matrix(pdf["v"]), planes.value)]})
+
+    return run
+
+
+def _distances(pdf: pd.DataFrame, code: np.ndarray) -> np.ndarray:
+    """Differing bits between one query's code and each item's."""
+    mat = np.frombuffer(b"".join(pdf["code"]), dtype=np.uint8).reshape(len(pdf), -1)
+    return np.bitwise_count(mat ^ code).sum(axis=1, dtype=np.int64)
+
+
+def _distance_counts(shared):
+    """Per partition and query, how many items lie at each distance."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, asked = shared.value
+        counts = np.zeros((len(ids), 8 * asked.shape[1] + 1), dtype=np.int64)
+        for pdf in batches:
+            for i, code in enumerate(asked if len(pdf) else ()):
+                counts[i] += np.bincount(_distances(pdf, code), minlength=counts.shape[1])
+        query, distance = np.nonzero(counts)
+        yield pd.DataFrame({"qid": ids[query], "distance": distance, "n": counts[query, distance]})
+
+    return run
+
+
+def _items_within(shared, keep: int):
+    """Per batch and query, the items within the query's limit; of those exactly at it, the first ``keep`` by id."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, asked, limits = shared.value
+        for pdf in batches:
+            pdf = pdf.sort_values("item")
+            for qid, code, limit in zip(ids, asked, limits) if len(pdf) else ():
+                distance = _distances(pdf, code)
+                chosen = np.concatenate([np.flatnonzero(distance < limit), np.flatnonzero(distance == limit)[:keep]])
+                yield pd.DataFrame({"qid": int(qid), "item": pdf["item"].to_numpy()[chosen], "distance": distance[chosen]})
 
     return run

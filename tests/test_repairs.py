@@ -99,3 +99,13 @@ def test_stream_table_before_the_first_row(spark, tmp_path):
         write_batch(df, path, batch)
         register_table(spark, "repairs_stream", path, df.schema, ("_batch",))
         assert spark.table("repairs_stream").count() == read_batches(spark, path, schema).count() == len(rows)
+
+
+def test_few_candidates_leave_their_partitions(spark):
+    draw = np.random.default_rng(2)
+    codes = [(f"i{i}", draw.integers(0, 256, 64, dtype=np.uint8).tobytes()) for i in range(4000)]
+    rows = spark.createDataFrame(codes, "item string, code binary")
+    ids, asked = np.array([7, 9]), np.stack([np.frombuffer(c, dtype=np.uint8) for _, c in codes[:2]])
+    for partitions in (8, 100):
+        sent = search.near_items(rows.repartition(partitions), ids, asked, 100).groupBy("qid").count().collect()
+        assert len(sent) == 2 and all(100 <= r["count"] <= 160 for r in sent)
