@@ -30,6 +30,7 @@ SAMPLE_PER_LANGUAGE = 400
 REJECTED_SHARE = 0.001
 UNDETERMINED = "und"
 _CHUNK_BYTES = 1 << 20
+_CHUNK_TEXTS = 500  # each text takes a row of BUCKETS numbers, however short it is
 
 
 def gram_counts(texts: list[bytes]) -> np.ndarray:
@@ -51,10 +52,10 @@ def gram_counts(texts: list[bytes]) -> np.ndarray:
 
 
 def in_chunks(texts: list[bytes], limit: int = _CHUNK_BYTES) -> Iterator[list[bytes]]:
-    """Consecutive texts together, up to ``limit`` bytes unless a single text is longer."""
+    """Up to ``_CHUNK_TEXTS`` consecutive texts together, up to ``limit`` bytes unless a single text is longer."""
     chunk, size = [], 0
     for text in texts:
-        if chunk and size + len(text) > limit:
+        if chunk and (size + len(text) > limit or len(chunk) == _CHUNK_TEXTS):
             yield chunk
             chunk, size = [], 0
         chunk.append(text)
