@@ -48,6 +48,15 @@ def test_dependencies_equal_brute_force(spark):
     assert column_dependencies(spark.createDataFrame([], schema), COLUMNS).count() == 0
 
 
+def test_large_groups_are_divided_further(spark):
+    draw = random.Random(8)
+    rows = [(draw.choice([None, None, n]), str(draw.randrange(9)), draw.choice([0.5, 2.0]), float(n // 3), draw.choice("xy")) for n in range(240)]
+    df = spark.createDataFrame(rows + rows[:30] * 3, "a int, b string, c double, d double, e string")
+    for size in (1, 6, 90):
+        got = column_dependencies(df, COLUMNS, sample_rows=4, group_rows=size).collect()
+        assert {(tuple(r[0]), r[1]) for r in got} == _brute_force(rows)
+
+
 def test_drift_equals_the_greatest_gap(spark):
     draw = random.Random(4)
     nan = float("nan")

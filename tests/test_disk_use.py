@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from refinery.operators.dependencies import column_dependencies
 from refinery.operators.keywords import top_k_keywords
 
 
@@ -23,3 +26,12 @@ def test_keyword_search_stores_no_pairs(spark):
     assert len(found) == 900
     copies = {i: sorted(f"c{j}" for j in range(i, 20_000, 977))[:3] for i in range(300)}
     assert {(r.question_id, r.rank, r.chunk_id) for r in found} == {(i, n, c) for i in copies for n, c in enumerate(copies[i], 1)}
+
+
+def test_dependencies_do_not_shuffle_each_row_per_set(spark):
+    columns = [f"c{i}" for i in range(9)]
+    rows = spark.range(30_000).select("id", *[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(60)).alias(c) for i, c in enumerate(columns)])
+    before = shuffled_bytes(spark)
+    found = column_dependencies(rows, ["id", *columns]).collect()
+    assert shuffled_bytes(spark) - before < 30_000 * 400
+    assert {r.dependent for r in found if r.determinants == ["id"]} == set(columns)
