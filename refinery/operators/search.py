@@ -29,6 +29,7 @@ from refinery.session import shared_root
 BROADCAST_LIMIT_BYTES = 64 << 20
 ITEMS_PER_BLOCK = 50_000
 QUERIES_PER_BLOCK = 4_096
+SCORES_AT_ONCE = 1 << 21
 NEAR_TIE = 1e-9
 BROADCAST_CANDIDATES = 500_000
 
@@ -37,25 +38,42 @@ _HIT_SCHEMA = StructType(
 )
 
 
-def _best(q_ids: np.ndarray, q_mat: np.ndarray, items: np.ndarray, mat: np.ndarray, k: int) -> list[tuple]:
-    """Best k items per query by score, ties broken by smaller item id."""
-    if len(items) == 0 or len(q_ids) == 0:
-        return []
-    scores = mat @ q_mat.T
-    out = []
-    kk = min(k, len(items))
-    for j, qid in enumerate(q_ids):
-        s = scores[:, j]
-        if kk < len(items):
-            cut = np.partition(s, len(s) - kk)[len(s) - kk]
-            cand = np.nonzero(s >= cut - NEAR_TIE)[0]
-        else:
-            cand = np.arange(len(items))
+class _Best:
+    """The best ``k`` items of every query so far by score, ties broken by smaller item id."""
+
+    def __init__(self, q_ids: np.ndarray, q_mat: np.ndarray, k: int):
+        self.q_ids, self.q_mat, self.k, self.held = q_ids, q_mat, k, 0
+        self.scores = np.full((len(q_ids), k), -np.inf)
+        self.items = np.full((len(q_ids), k), None, dtype=object)
+
+    def add(self, items: np.ndarray, mat: np.ndarray) -> None:
+        """Score more items, ``SCORES_AT_ONCE`` pairs at a time however many queries and items there are."""
+        for first in range(0, len(items), SCORES_AT_ONCE):
+            part = slice(first, first + SCORES_AT_ONCE)
+            step = max(1, SCORES_AT_ONCE // len(items[part]))
+            for start in range(0, len(self.q_ids), step):
+                scores = self.q_mat[start:start + step] @ mat[part].T
+                hopeful = scores.max(axis=1) >= self.scores[start:start + step, -1] - NEAR_TIE
+                for j in np.flatnonzero(hopeful):
+                    self._merge(start + j, scores[j], items[part], mat[part])
+            self.held = min(self.k, self.held + len(items[part]))
+
+    def _merge(self, j: int, scores: np.ndarray, items: np.ndarray, mat: np.ndarray) -> None:
+        cand = np.flatnonzero(scores >= self.scores[j, -1] - NEAR_TIE)
+        if len(cand) > self.k:
+            cut = np.partition(scores[cand], -self.k)[-self.k]
+            cand = cand[scores[cand] >= cut - NEAR_TIE]
         # A matrix product may differ in the last bit between equal vectors; a row's own sum does not.
-        final = (mat[cand] * q_mat[j]).sum(axis=1)
-        order = np.lexsort((items[cand], -final))[:kk]
-        out.extend((int(qid), str(items[cand[i]]), float(final[i])) for i in order)
-    return out
+        found = np.concatenate([self.scores[j, :self.held], (mat[cand] * self.q_mat[j]).sum(axis=1)])
+        names = np.concatenate([self.items[j, :self.held], items[cand]])
+        order = np.lexsort((names, -found))[:self.k]
+        self.scores[j, :len(order)], self.items[j, :len(order)] = found[order], names[order]
+
+    def rows(self) -> pd.DataFrame:
+        return pd.DataFrame({
+            "qid": np.repeat(self.q_ids, self.held), "item": self.items[:, :self.held].ravel(),
+            "score": self.scores[:, :self.held].ravel(),
+        })
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -98,13 +116,10 @@ def top_k_exact(
         shared = spark.sparkContext.broadcast((local["qid"].to_numpy(), _matrix(local["v"])))
 
         def score_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            q_ids, q_mat = shared.value
-            hits: list[tuple] = []
+            best = _Best(*shared.value, k)
             for pdf in batches:
-                hits.extend(_best(q_ids, q_mat, pdf["item"].to_numpy(), _matrix(pdf["v"]), k))
-                if len(hits) > 4 * k * len(q_ids):
-                    hits = _reduce(hits, k)
-            yield pd.DataFrame(_reduce(hits, k), columns=["qid", "item", "score"])
+                best.add(pdf["item"].to_numpy(dtype=object), _matrix(pdf["v"]))
+            yield best.rows()
 
         hits = c.mapInPandas(score_partition, _HIT_SCHEMA)
         return _rank(hits, k, query_col, item_col)
@@ -122,24 +137,15 @@ def top_k_exact(
     )
 
     def score_block(qs: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
-        hits = _best(qs["qid"].to_numpy(), _matrix(qs["v"]), cs["item"].to_numpy(), _matrix(cs["v"]), k)
-        return pd.DataFrame(hits, columns=["qid", "item", "score"])
+        best = _Best(qs["qid"].to_numpy(), _matrix(qs["v"]), k)
+        if len(qs):
+            best.add(cs["item"].to_numpy(dtype=object), _matrix(cs["v"]))
+        return best.rows()
 
     hits = q_rep.groupBy("qb", "cb").cogroup(c_rep.groupBy("qb", "cb")).applyInPandas(score_block, _HIT_SCHEMA)
     return _rank(hits, k, query_col, item_col)
 
 
-def _reduce(hits: list[tuple], k: int) -> list[tuple]:
-    by_q: dict[int, list[tuple]] = {}
-    for h in hits:
-        by_q.setdefault(h[0], []).append(h)
-    out = []
-    for rows in by_q.values():
-        rows.sort(key=lambda h: (-h[2], h[1]))
-        out.extend(rows[:k])
-    return out
-
-
 def _sign_codes(mat: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """Pack the signs of the projections onto ``planes`` into bytes (one row per vector)."""
     return np.packbits((mat @ planes.T) >= 0, axis=1)
