@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import resource
+import time
 import tracemalloc
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from refinery.operators import search
+from refinery.sources import catalog
+from refinery.streaming import questions as question_stream
+
+N_QUESTIONS = 5_000
 
 
 def test_scores_are_held_in_parts():
@@ -26,3 +35,39 @@ def test_scores_are_held_in_parts():
     for j in range(0, 6_000, 500):
         scores = (vectors * asked[j]).sum(axis=1)
         assert found["item"][found["qid"] == j].tolist() == items[np.lexsort((items, -scores))[:3]].tolist()
+
+
+def worker_peak(spark) -> int:
+    """The most memory that any Python worker of the session has taken so far, in MB."""
+
+    def peak(batches):
+        time.sleep(1)  # so that every task has a worker of its own
+        yield pd.DataFrame({"kb": [resource.getrusage(resource.RUSAGE_SELF).ru_maxrss for _ in batches][:1]})
+
+    n = spark.sparkContext.defaultParallelism
+    return spark.range(0, n, 1, n).mapInPandas(peak, "kb long").agg(F.max("kb")).first()[0] // 1024
+
+
+@pytest.fixture(scope="module")
+def many_questions(spark, tmp_path_factory) -> str:
+    """A folder with many questions, made up for the test, and a table of 10,000 stored chunks."""
+    root = str(tmp_path_factory.mktemp("many"))
+    text = F.concat_ws(" ", F.lit("word"), F.col("id"), F.col("id") % 7)
+    asked = spark.range(N_QUESTIONS).select(F.col("id").alias("question_id"), F.timestamp_seconds("id").alias("asked_at"), text.alias("text"))
+    asked.coalesce(1).write.parquet(f"{root}/questions.parquet")
+    chunks = spark.range(0, 10_000, 1, 1).select(
+        F.concat(F.lit("c"), "id").alias("chunk_id"), F.lit("a.pdf").alias("filename"), F.lit(1).alias("page_number"),
+        F.lit("text").alias("chunk_text"), F.lit(1).alias("word_count"),
+        F.transform(F.sequence(F.lit(1), F.lit(64)), lambda i: (F.pmod(F.xxhash64("id", i), F.lit(1000)) / 8000).cast("float")).alias("embedding"),
+    )
+    catalog.write_table(chunks, "many_questions.gold_embeddings", comment="Chunks made up for the test", quality="gold")
+    return root
+
+
+def test_question_stream_takes_little_memory(spark, many_questions, tmp_path):
+    before = worker_peak(spark)
+    question_stream.answer_questions(
+        question_stream.question_stream(spark, f"{many_questions}/questions.parquet"), "many_questions.gold_embeddings",
+        str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert worker_peak(spark) - before < 150
+    assert question_stream.read_answers(spark, str(tmp_path / "out")).count() == 5 * N_QUESTIONS
