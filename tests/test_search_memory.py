@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.operators import search
+from refinery.plans import documents
 from refinery.sources import catalog
 from refinery.streaming import questions as question_stream
 
@@ -71,3 +72,10 @@ def test_question_stream_takes_little_memory(spark, many_questions, tmp_path):
         str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
     assert worker_peak(spark) - before < 150
     assert question_stream.read_answers(spark, str(tmp_path / "out")).count() == 5 * N_QUESTIONS
+
+
+def test_answer_context_takes_little_memory(spark, many_questions):
+    before = worker_peak(spark)
+    found = documents.answer_context(spark, many_questions, corpus_table="many_questions.gold_embeddings")
+    assert found.where("n_words = 5").count() == N_QUESTIONS
+    assert worker_peak(spark) - before < 150
