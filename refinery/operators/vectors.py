@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, FloatType
 
 BATCH_SIZE = 64
+WORDS_REMEMBERED = 1 << 16
 
 
 class HashingEncoder:
@@ -39,13 +40,17 @@ class HashingEncoder:
         return {"dim": self.dim, "name": self.name}
 
     def bucket(self, word: str) -> int:
-        """md5(word)[:8] mod dim, remembered per task because words repeat."""
+        """md5(word)[:8] mod dim, remembered per task because words repeat.
+
+        A full memory is emptied: common words soon return, and rare ones don't pile up in large corpora.
+        """
         cache = self.__dict__.setdefault("_buckets", {})
         b = cache.get(word)
         if b is None:
             b = int(hashlib.md5(word.encode("utf-8")).hexdigest()[:8], 16) % self.dim
-            if len(cache) < 1 << 20:
-                cache[word] = b
+            if len(cache) >= WORDS_REMEMBERED:
+                cache.clear()
+            cache[word] = b
         return b
 
     def encode(self, texts: list[str]) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Exact search must take no more memory per task when there are many questions."""
+"""Encoding and exact search must take no more memory per task when there are many words or questions."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from refinery.operators import search
+from refinery.operators import search, vectors
 from refinery.plans import documents
 from refinery.sources import catalog
 from refinery.streaming import questions as question_stream
@@ -38,6 +38,17 @@ def test_scores_are_held_in_parts():
         assert found["item"][found["qid"] == j].tolist() == items[np.lexsort((items, -scores))[:3]].tolist()
 
 
+def test_encoder_remembers_few_words():
+    encoder = vectors.HashingEncoder(8)
+    tracemalloc.start()
+    for start in range(0, 300_000, 1_000):
+        encoder.encode([" ".join(f"word{i}" for i in range(start, start + 1_000))])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 15_000_000  # all words are over 25 MB
+    np.testing.assert_array_equal(encoder.encode(["word1 word299999 word1"]), vectors.HashingEncoder(8).encode(["word1 word1 word299999"]))
+
+
 def worker_peak(spark) -> int:
     """The most memory that any Python worker of the session has taken so far, in MB."""
 
