@@ -90,3 +90,27 @@ def test_answer_context_takes_little_memory(spark, many_questions):
     found = documents.answer_context(spark, many_questions, corpus_table="many_questions.gold_embeddings")
     assert found.where("n_words = 5").count() == N_QUESTIONS
     assert worker_peak(spark) - before < 150
+
+
+class FewWords(vectors.HashingEncoder):
+    """Fails when it remembers many words."""
+
+    def encode(self, texts):
+        out = super().encode(texts)
+        assert len(self._buckets) < 100_000
+        return out
+
+
+def test_answer_context_remembers_few_words(spark, tmp_path):
+    # Papers made up for the test; every task meets over 100,000 different words.
+    pages = 250 * spark.sparkContext.defaultParallelism
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.concat(F.lit("w"), F.col("id") * 500 + i)), " ")
+    papers = spark.range(pages).select(
+        F.format_string("/volumes/papers/%d.pdf", "id").alias("path"), F.timestamp_seconds("id").alias("modified_at"),
+        F.length(words).cast("long").alias("length"), words.cast("binary").alias("content"),
+    )
+    papers.coalesce(1).write.parquet(f"{tmp_path}/doc_files.parquet")
+    asked = spark.sql("select 1L as question_id, timestamp_seconds(1) as asked_at, 'w1 w2 w3' as text")
+    asked.write.parquet(f"{tmp_path}/questions.parquet")
+    found = documents.answer_context(spark, str(tmp_path), encoder=FewWords(64)).collect()
+    assert len(found) == 1 and len(found[0].chunk_ids) == 5
